@@ -84,7 +84,8 @@ def day_status_open(due, cfg: Config) -> Column:
 
 
 def holiday_array(cfg: Config) -> Column:
-    return F.array(*[F.lit(h).cast("date") for h in cfg.holidays])
+    """The configured holidays as one array literal (a single SQL expression)."""
+    return F.expr("array(" + ", ".join(f"DATE'{h}'" for h in cfg.holidays) + ")")
 
 
 def is_business_day(d, cfg: Config) -> Column:

@@ -25,6 +25,7 @@ from casework.functions.times import run_time
 from casework.operators.activity import current_activity, last_handler, route_group
 from casework.operators.cases import case_flags, open_case_ids
 from casework.operators.roster import active_slots, latest_roster
+from casework.sources.storage import materialize
 from casework.sources.tables import LEDGER_COLUMNS, Inputs, dim
 
 PASS_COLUMNS = ["case_id", "route_group", "analyst", "phase", "origin", "reason", "assigned_at", "updated_at"]
@@ -51,10 +52,15 @@ class RoutingFacts:
             roster_now=latest_roster(inputs.roster),
         )
 
-    def persist(self) -> RoutingFacts:
-        for df in (self.current, self.groups, self.handlers):
-            df.persist()
-        return self
+    def materialize(self, folder: str) -> RoutingFacts:
+        """Writes the derived facts once under ``folder`` so every pass scans them."""
+        return RoutingFacts(
+            open_ids=materialize(self.open_ids, f"{folder}/open_ids"),
+            current=materialize(self.current, f"{folder}/current_activity"),
+            groups=materialize(self.groups, f"{folder}/route_group"),
+            handlers=materialize(self.handlers, f"{folder}/last_handler"),
+            roster_now=materialize(self.roster_now, f"{folder}/roster_now"),
+        )
 
 
 def eligible_cases(facts: RoutingFacts, ledger: DataFrame) -> DataFrame:

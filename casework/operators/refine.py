@@ -33,7 +33,7 @@ def specialist_override(cases, activities, activity_types, processes, roster_now
         (clean_name("analyst") == clean_name(F.lit(cfg.specialist)))
         & (F.col("status") == "ACTIVE")
         & F.upper(F.col("route_group")).contains(cfg.specialist_group_marker)
-    ).agg(F.min("analyst").alias("analyst")).filter(F.col("analyst").isNotNull())
+    ).agg(F.min("analyst")).scalar()
     text = F.lower(F.col("text"))
     asks = None
     for kw in cfg.specialist_keywords:
@@ -44,9 +44,9 @@ def specialist_override(cases, activities, activity_types, processes, roster_now
     ).select("type_id")
     reg_cases = activities.select("case_id", "type_id").join(dim(regulator_types), "type_id").select("case_id")
     c = cases.filter(asks).select("case_id").join(reg_cases, "case_id", "left_semi")
-    # The availability is one aggregated row at most, joined on a constant key.
-    return c.withColumn("_one", F.lit(1)).join(F.broadcast(avail.withColumn("_one", F.lit(1))), "_one").select(
-        "case_id", "analyst", F.lit(cfg.specialist_note).alias("note")
+    # The specialist's spelling is a scalar subquery: NULL when unavailable, which drops all.
+    return c.select("case_id", avail.alias("analyst"), F.lit(cfg.specialist_note).alias("note")).filter(
+        F.col("analyst").isNotNull()
     )
 
 
@@ -248,17 +248,14 @@ def worklist_frame(inputs, ledger: DataFrame, roster_now: DataFrame, cfg: Config
     )
 
 
-WORKLIST_COLUMNS = [
-    "case_id", "analyst", "phase", "revision_note", "reason", "process", "complement", "type_id", "agent",
-    "team", F.col("started_at").alias("activity_started_at"), F.col("due_at").alias("activity_due_at"),
-    "activity_sla", "customer_deadline", "customer_name", "plan", "note_clean", "case_started_at",
-    "case_deadline_at",
-]
-
-
 def worklist(wide: DataFrame) -> DataFrame:
     """The published worklist columns of the wide worklist."""
-    return wide.select(*WORKLIST_COLUMNS)
+    return wide.select(
+        "case_id", "analyst", "phase", "revision_note", "reason", "process", "complement", "type_id", "agent",
+        "team", F.col("started_at").alias("activity_started_at"), F.col("due_at").alias("activity_due_at"),
+        "activity_sla", "customer_deadline", "customer_name", "plan", "note_clean", "case_started_at",
+        "case_deadline_at",
+    )
 
 
 def apply_refinement(ledger: DataFrame, wide: DataFrame, roster_now: DataFrame, cfg: Config) -> DataFrame:

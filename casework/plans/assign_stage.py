@@ -57,11 +57,11 @@ def assign_ledger(inputs: Inputs, cfg: Config, ledger: DataFrame | None = None,
     committed there are skipped.
     """
     spark = inputs.spark
-    facts = RoutingFacts.derive(inputs, cfg).persist()
+    store = store or storage.new_run_dir(spark, "assign")
+    facts = RoutingFacts.derive(inputs, cfg).materialize(f"{store}/facts")
     base = ledger if ledger is not None else inputs.ledger
     flag = F.col(CHANGED) if CHANGED in base.columns else F.lit(False).alias(CHANGED)
     cur = base.select(*LEDGER_COLUMNS, flag)
-    store = store or storage.new_run_dir(spark, "assign")
     for k in passes:
         path = f"{store}/pass{k}"
         if storage.committed(spark, path):

@@ -61,17 +61,18 @@ class Classification:
     classified: DataFrame
 
 
-def classify(inputs: Inputs, ledger: DataFrame, cfg: Config, persist: bool = True) -> Classification:
+def classify(inputs: Inputs, ledger: DataFrame, cfg: Config, folder: str | None = None) -> Classification:
     """Classify stage on ``ledger``: one row per visible worklist case with phase, SLA,
     business age, location, breach owner, digests, comment and risk.
 
     Per-case facts are computed for worklist cases only (activities, contacts and cases are
     semi-joined to the worklist's keys first), so the stage's work follows the worklist.
+    The worklist is written once under ``folder`` (default: a fresh work folder) and every
+    later step starts from that snapshot.
     """
-    roster_now = latest_roster(inputs.roster)
-    wide = worklist_frame(inputs, ledger, roster_now, cfg)
-    if persist:
-        wide = wide.persist()
+    folder = folder or storage.new_run_dir(inputs.spark, "classify")
+    roster_now = storage.materialize(latest_roster(inputs.roster), f"{folder}/roster_now")
+    wide = storage.materialize(worklist_frame(inputs, ledger, roster_now, cfg), f"{folder}/worklist")
     ids = wide.select("case_id")
     acts = inputs.activities.join(ids, "case_id", "left_semi")
     status = roster_status(roster_now)
@@ -165,7 +166,7 @@ def daily_run(inputs: Inputs, cfg: Config, folder: str, n_files: int = 8) -> Dai
         l2 = _commit(spark, f"{folder}/ledger_refine", lambda: refine_ledger(inputs, l1, cfg).select(*LEDGER_COLUMNS))
         stage = "classify"
         if table.current() is None:
-            table.replace(classified_table(classify(inputs, l2, cfg)))
+            table.replace(classified_table(classify(inputs, l2, cfg, f"{folder}/classify_parts")))
         if len(table.versions()) < 2:
             storage.compact(spark, result_path, n_files)
         l3 = _commit(spark, f"{folder}/ledger_risk", lambda: apply_risk(l2, table.read()).select(*LEDGER_COLUMNS))

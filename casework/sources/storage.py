@@ -63,6 +63,14 @@ def write_snapshot(df: DataFrame, path: str, n_files: int | None = None) -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Reuses the snapshot at ``path`` when committed, else writes ``df`` there; either way
+    later plans start from a scan of the snapshot instead of re-deriving ``df``."""
+    if committed(df.sparkSession, path):
+        return df.sparkSession.read.parquet(path)
+    return write_snapshot(df, path)
+
+
 class SnapshotTable:
     """A table kept as numbered snapshot folders ``v00000``, ``v00001``, ...
 
