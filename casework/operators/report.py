@@ -145,17 +145,20 @@ def export_rows(classified: DataFrame, cfg: Config) -> DataFrame:
     )
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "quoteAll": "true"}
+# Text with a delimiter, quote or line break is quoted, quotes doubled; an empty text is
+# written as "" and a NULL as nothing, so reading back keeps the two apart.
+CSV_WRITE = {"header": "true", "quote": '"', "escape": '"'}
+CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0000"}
 
 
 def write_export(rows: DataFrame, path: str) -> None:
-    """Writes the export as delimited text with a header, every value quoted so multi-line
-    texts survive, files and rows in position order."""
-    rows.orderBy("position").write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    """Writes the export as delimited text with a header, files and rows in position order
+    (a range-partitioned sort, so the part files follow each other)."""
+    rows.orderBy("position").write.options(**CSV_WRITE).mode("errorifexists").csv(path)
 
 
 def read_export(spark, path: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(EXPORT_SCHEMA).csv(path)
+    return spark.read.options(**CSV_READ).schema(EXPORT_SCHEMA).csv(path)
 
 
 def notification(export_path: str, scorecard: DataFrame, totals: DataFrame, recips: DataFrame) -> DataFrame:
