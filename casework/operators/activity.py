@@ -23,6 +23,8 @@ def step_types(activity_types: DataFrame, teams: DataFrame, processes: DataFrame
     t = activity_types.join(teams.select("team_id", "team"), "team_id")
     if processes is not None:
         t = t.join(processes.select("process_id", "process"), "process_id", "left")
+    else:
+        t = t.withColumn("process", F.lit(None).cast("string"))
     return t
 
 
@@ -31,39 +33,58 @@ def home_types(activity_types, teams, processes, cfg: Config) -> DataFrame:
     return step_types(activity_types, teams, processes).filter(F.col("team") == cfg.home_team)
 
 
-def current_activity(activities, activity_types, teams, agents, cfg: Config) -> DataFrame:
-    """Per case, the open activity now holding it.
+def case_activity_facts(activities, activity_types, teams, processes, agents, cfg: Config) -> DataFrame:
+    """Per case, from one grouped aggregate over the activity log: the current open step,
+    the home-team process name that sorts first (NULL first) and the last handler.
 
-    Open means an end time on the sentinel date (NULL is not open). The type and its team must
-    exist; the agent need not. Latest start wins, then higher type, then higher agent with a
-    NULL agent last. ``is_home`` is tested after the pick.
+    One shuffle of the activities serves all three picks; a query that reads only one of
+    them gets the others pruned from the aggregate by the optimizer.
     """
-    types = dim(step_types(activity_types, teams).select("type_id", "team"))
-    acts = activities.filter(is_sentinel("ended_at")).join(types, "type_id")
-    top = top_per_key(
-        acts, ["case_id"],
-        [F.col("started_at"), F.col("type_id"), F.col("agent_id")],
-        ["type_id", "agent_id", "started_at", "due_at", "team"],
+    types = dim(step_types(activity_types, teams, processes).select("type_id", "team", "process"))
+    a = activities.join(types, "type_id", "left")
+    if agents is not None:
+        a = a.join(dim(agents.select("agent_id", "agent", F.lit(True).alias("_known"))), "agent_id", "left")
+    else:
+        a = a.withColumns({"agent": F.lit(None).cast("string"), "_known": F.lit(None).cast("boolean")})
+    home = F.coalesce(F.col("team") == cfg.home_team, F.lit(False))
+    is_open = F.coalesce(is_sentinel("ended_at"), F.lit(False)) & F.col("team").isNotNull()
+    handled = (
+        is_set("ended_at") & F.col("description").isNotNull() & (F.col("description") != cfg.opening_step)
+        & home & F.col("_known").isNotNull()
+    )
+    cur = F.struct(
+        F.col("started_at").alias("started_at"), F.col("type_id").alias("type_id"), F.col("agent_id").alias("agent_id"),
+        F.col("due_at").alias("due_at"), F.col("team").alias("team"), F.col("agent").alias("agent"),
+    )
+    last = F.struct(
+        F.col("ended_at").alias("ended_at"), F.col("type_id").alias("type_id"), F.col("agent_id").alias("agent_id"),
+        F.col("agent").alias("agent"),
+    )
+    agg = a.groupBy("case_id").agg(
+        F.max(F.when(is_open, cur)).alias("cur"),
+        F.max(home).alias("has_home"),
+        F.max(F.when(home, F.col("process").isNull())).alias("_null_process"),
+        F.min(F.when(home, F.col("process"))).alias("_min_process"),
+        F.max(F.when(handled, last)).alias("last"),
     )
-    named = top.join(dim(agents.select("agent_id", "agent")), "agent_id", "left")
-    return named.select(
-        "case_id", "type_id", "agent_id", "agent", "team", "started_at", "due_at",
-        (F.coalesce(F.col("team") == cfg.home_team, F.lit(False))).alias("is_home"),
+    return agg.select(
+        "case_id", "cur", "has_home",
+        F.when(F.col("has_home") & ~F.col("_null_process"), F.col("_min_process")).alias("home_process"),
+        "last",
     )
 
 
-def route_group(activities, activity_types, teams, processes, cases, complements, cfg: Config) -> DataFrame:
-    """Per case with home-team work, the queue it belongs to.
+def current_from_facts(facts: DataFrame, cfg: Config) -> DataFrame:
+    return facts.filter(F.col("cur").isNotNull()).select(
+        "case_id", "cur.type_id", "cur.agent_id", "cur.agent", "cur.team", "cur.started_at", "cur.due_at",
+        F.coalesce(F.col("cur.team") == cfg.home_team, F.lit(False)).alias("is_home"),
+    )
 
-    Over all home-team activities (open or closed), the type's process name that sorts first
-    (NULL first). That name is the group when some routed process (id below the routed
-    limit) carries exactly it; otherwise the case's complement name.
-    """
-    types = dim(home_types(activity_types, teams, processes, cfg).select("type_id", "process"))
-    acts = activities.select("case_id", "type_id").join(types, "type_id")
-    first = acts.groupBy("case_id").agg(
-        F.max(F.col("process").isNull()).alias("_has_null"), F.min("process").alias("_min")
-    ).select("case_id", F.when(~F.col("_has_null"), F.col("_min")).alias("process"))
+
+def route_group_from_facts(facts: DataFrame, processes, cases, complements, cfg: Config) -> DataFrame:
+    """The routed process name when some process below the routed limit carries exactly it,
+    else the case's complement name."""
+    first = facts.filter(F.col("has_home")).select("case_id", F.col("home_process").alias("process"))
     routed = processes.filter(F.col("process_id") < cfg.routed_process_below).select(
         F.col("process").alias("_routed")
     ).distinct()
@@ -75,19 +96,40 @@ def route_group(activities, activity_types, teams, processes, cases, complements
     return j.select("case_id", group.alias("route_group"))
 
 
+def last_handler_from_facts(facts: DataFrame) -> DataFrame:
+    return facts.filter(F.col("last").isNotNull()).select(
+        "case_id", "last.agent_id", F.col("last.agent").alias("handler"), "last.ended_at"
+    )
+
+
+def current_activity(activities, activity_types, teams, agents, cfg: Config) -> DataFrame:
+    """Per case, the open activity now holding it.
+
+    Open means an end time on the sentinel date (NULL is not open). The type and its team must
+    exist; the agent need not. Latest start wins, then higher type, then higher agent with a
+    NULL agent last. ``is_home`` is tested after the pick.
+    """
+    facts = case_activity_facts(activities, activity_types, teams, None, agents, cfg)
+    return current_from_facts(facts, cfg)
+
+
+def route_group(activities, activity_types, teams, processes, cases, complements, cfg: Config) -> DataFrame:
+    """Per case with home-team work, the queue it belongs to.
+
+    Over all home-team activities (open or closed), the type's process name that sorts first
+    (NULL first). That name is the group when some routed process (id below the routed
+    limit) carries exactly it; otherwise the case's complement name.
+    """
+    facts = case_activity_facts(activities, activity_types, teams, processes, None, cfg)
+    return route_group_from_facts(facts, processes, cases, complements, cfg)
+
+
 def last_handler(activities, activity_types, teams, agents, cfg: Config) -> DataFrame:
     """Per case, the known agent who last closed real home-team work: a closed, non-opening
     activity of a home-team type by an agent in the agents table. Latest end wins, then
     higher type, then higher agent."""
-    types = dim(home_types(activity_types, teams, None, cfg).select("type_id"))
-    q = activities.filter(
-        is_set("ended_at") & F.col("description").isNotNull() & (F.col("description") != cfg.opening_step)
-    ).join(types, "type_id").join(dim(agents.select("agent_id", "agent")), "agent_id")
-    top = top_per_key(
-        q, ["case_id"], [F.col("ended_at"), F.col("type_id"), F.col("agent_id")],
-        ["agent_id", "agent", "ended_at"],
-    )
-    return top.select("case_id", "agent_id", F.col("agent").alias("handler"), "ended_at")
+    facts = case_activity_facts(activities, activity_types, teams, None, agents, cfg)
+    return last_handler_from_facts(facts)
 
 
 def history_rows(activities, agents, roster_now, cfg: Config) -> DataFrame:

@@ -22,7 +22,12 @@ from casework.config import Config
 from casework.functions.relational import insert_missing, number_within, slot_of, update_matched
 from casework.functions.text import clean_name, fold_name
 from casework.functions.times import run_time
-from casework.operators.activity import current_activity, last_handler, route_group
+from casework.operators.activity import (
+    case_activity_facts,
+    current_from_facts,
+    last_handler_from_facts,
+    route_group_from_facts,
+)
 from casework.operators.cases import case_flags, open_case_ids
 from casework.operators.roster import active_slots, latest_roster
 from casework.sources.storage import materialize
@@ -42,24 +47,29 @@ class RoutingFacts:
     roster_now: DataFrame
 
     @classmethod
-    def derive(cls, inputs: Inputs, cfg: Config) -> RoutingFacts:
+    def derive(cls, inputs: Inputs, cfg: Config, folder: str | None = None) -> RoutingFacts:
+        """Derives the facts; with ``folder``, the per-case activity facts are written there
+        once (one aggregate over the activity log) and the picks read that snapshot."""
+        facts = case_activity_facts(inputs.activities, inputs.activity_types, inputs.teams, inputs.processes,
+                                    inputs.agents, cfg)
+        if folder:
+            facts = materialize(facts, f"{folder}/case_activity_facts")
         return cls(
             open_ids=open_case_ids(inputs.cases),
-            current=current_activity(inputs.activities, inputs.activity_types, inputs.teams, inputs.agents, cfg),
-            groups=route_group(inputs.activities, inputs.activity_types, inputs.teams, inputs.processes,
-                               inputs.cases, inputs.complements, cfg),
-            handlers=last_handler(inputs.activities, inputs.activity_types, inputs.teams, inputs.agents, cfg),
+            current=current_from_facts(facts, cfg),
+            groups=route_group_from_facts(facts, inputs.processes, inputs.cases, inputs.complements, cfg),
+            handlers=last_handler_from_facts(facts),
             roster_now=latest_roster(inputs.roster),
         )
 
     def materialize(self, folder: str) -> RoutingFacts:
-        """Writes the derived facts once under ``folder`` so every pass scans them."""
+        """Writes the derived per-case facts once under ``folder`` so every pass scans them."""
         return RoutingFacts(
-            open_ids=materialize(self.open_ids, f"{folder}/open_ids"),
-            current=materialize(self.current, f"{folder}/current_activity"),
+            open_ids=self.open_ids,
+            current=self.current,
             groups=materialize(self.groups, f"{folder}/route_group"),
-            handlers=materialize(self.handlers, f"{folder}/last_handler"),
-            roster_now=materialize(self.roster_now, f"{folder}/roster_now"),
+            handlers=self.handlers,
+            roster_now=self.roster_now,
         )
 
 

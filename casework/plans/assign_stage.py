@@ -58,7 +58,7 @@ def assign_ledger(inputs: Inputs, cfg: Config, ledger: DataFrame | None = None,
     """
     spark = inputs.spark
     store = store or storage.new_run_dir(spark, "assign")
-    facts = RoutingFacts.derive(inputs, cfg).materialize(f"{store}/facts")
+    facts = RoutingFacts.derive(inputs, cfg, f"{store}/facts").materialize(f"{store}/facts")
     base = ledger if ledger is not None else inputs.ledger
     flag = F.col(CHANGED) if CHANGED in base.columns else F.lit(False).alias(CHANGED)
     cur = base.select(*LEDGER_COLUMNS, flag)
