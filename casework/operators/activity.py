@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.config import Config
-from casework.functions.relational import micros, top_per_key
 from casework.functions.text import fold_name
 from casework.functions.times import is_sentinel, is_set
 from casework.sources.tables import dim
@@ -206,20 +205,24 @@ def last_handler_recent_steps(activities, agents, roster_now, ledger, cfg: Confi
 
 def worklist_activity(activities, activity_types, teams, processes, cfg: Config) -> DataFrame:
     """Per case, the open home-team activity of an allowed process that the worklist shows:
-    process name first (NULL first), then later start, higher type, higher agent."""
+    process name first (NULL first), then later start, higher type, higher agent.
+
+    A row-number filter of 1 plans as a group limit that keeps each task's best row per case
+    before the shuffle, so long note texts travel once per case.
+    """
     types = dim(
         home_types(activity_types, teams, processes, cfg)
         .filter(F.col("process_id") < cfg.worklist_process_below)
         .select("type_id", "process", "team")
     )
     acts = activities.filter(is_sentinel("ended_at")).join(types, "type_id")
-    return top_per_key(
-        acts, ["case_id"],
-        [F.col("process"), -micros(F.col("started_at")), -F.col("type_id"),
-         F.col("agent_id").isNull(), -F.col("agent_id")],
-        ["type_id", "agent_id", "process", "team", "description", "started_at", "due_at", "ended_at",
-         "closing_note", "updated_at"],
-        lowest=True,
+    w = Window.partitionBy("case_id").orderBy(
+        F.col("process").asc_nulls_first(), F.col("started_at").desc_nulls_last(), F.col("type_id").desc_nulls_last(),
+        F.col("agent_id").desc_nulls_last(),
+    )
+    return acts.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
+        "case_id", "type_id", "agent_id", "process", "team", "description", "started_at", "due_at", "ended_at",
+        "closing_note", "updated_at",
     )
 
 

@@ -3,6 +3,7 @@ to the ledger."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -203,6 +204,9 @@ def case_amounts(cases: DataFrame, amounts: DataFrame, refund_process: int = 820
 def worklist_frame(inputs, ledger: DataFrame, roster_now: DataFrame, cfg: Config) -> DataFrame:
     """Wide worklist: one row per open case that has a ledger row and an open home-team
     activity of an allowed process (denied ids excluded), with everything later stages use.
+
+    The worklist's case ids are fixed first; cases, activities and the ledger are then
+    semi-joined to them, so the per-case facts are computed for worklist cases only.
     """
     open_ids = open_case_ids(inputs.cases)
     if cfg.denied_case_ids:
@@ -212,22 +216,30 @@ def worklist_frame(inputs, ledger: DataFrame, roster_now: DataFrame, cfg: Config
         "case_id", "analyst", "reason", F.col("phase").alias("ledger_phase"), F.col("route_group").alias("ledger_group"),
         "assigned_at", "risk",
     )
-    base = open_ids.join(led, "case_id").join(act, "case_id")
-    cases = inputs.cases.select(
+    # The base rows feed four joins below; keep them instead of re-deriving them each time.
+    base = open_ids.join(led, "case_id").join(act, "case_id").persist(StorageLevel.MEMORY_AND_DISK)
+    ids = base.select("case_id")
+    cases_w = inputs.cases.join(ids, "case_id", "left_semi")
+    acts_w = inputs.activities.join(ids, "case_id", "left_semi")
+    cases = cases_w.select(
         "case_id", F.col("process_id").alias("case_process_id"), "complement_id", "customer_key",
         F.col("customer_name").alias("case_customer_name"), F.col("text").alias("case_text_raw"),
         F.col("started_at").alias("case_started_at"), F.col("deadline_at").alias("case_deadline_at"),
     )
-    parties = party_details(inputs.cases, inputs.customers).select("case_id", "customer_name", "plan")
+    customers = inputs.customers.select(
+        F.col("customer_key").alias("_ck"), F.col("name").alias("customer_name"), "plan"
+    )
     override = specialist_override(
-        inputs.cases, inputs.activities, inputs.activity_types, inputs.processes, roster_now, cfg
+        cases_w, acts_w, inputs.activity_types, inputs.processes, roster_now, cfg
     ).select("case_id", F.col("analyst").alias("specialist"), F.col("note").alias("override_note"))
-    hist = assignee_history_flag(ledger, inputs.activities, inputs.activity_types, inputs.teams, inputs.agents, cfg)
+    hist = assignee_history_flag(
+        ledger.join(ids, "case_id", "left_semi"), acts_w, inputs.activity_types, inputs.teams, inputs.agents, cfg
+    )
     w = (
         base.join(cases, "case_id")
+        .join(customers, F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
         .join(dim(inputs.complements.select("complement_id", "complement")), "complement_id", "left")
         .join(dim(inputs.agents.select("agent_id", "agent")), "agent_id", "left")
-        .join(parties, "case_id", "left")
         .join(override, "case_id", "left")
         .join(hist, "case_id", "left")
     )
