@@ -3,7 +3,6 @@ to the ledger."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,43 +24,60 @@ from casework.sources.tables import dim
 _DEADLINE_LOOKAHEAD_DAYS = 31
 
 
-def specialist_override(cases, activities, activity_types, processes, roster_now, cfg: Config) -> DataFrame:
-    """Cases that must go to the regulator specialist: their text mentions a transfer
-    (case-insensitive keywords), one of their activities belongs to a regulator ('NIP')
-    process, and the specialist is 'ACTIVE' in a regulator group of the newest roster.
-    Open or not, every qualifying case is listed with the specialist's roster spelling."""
-    avail = roster_now.filter(
+def specialist_spelling(roster_now: DataFrame, cfg: Config) -> Column:
+    """The specialist's newest-roster spelling when 'ACTIVE' in a regulator group, else NULL
+    (a scalar subquery over the roster)."""
+    return roster_now.filter(
         (clean_name("analyst") == clean_name(F.lit(cfg.specialist)))
         & (F.col("status") == "ACTIVE")
         & F.upper(F.col("route_group")).contains(cfg.specialist_group_marker)
     ).agg(F.min("analyst")).scalar()
-    text = F.lower(F.col("text"))
-    asks = None
+
+
+def asks_transfer(text: Column, cfg: Config) -> Column:
+    """The case text mentions a transfer (keywords, ignoring case); NULL text never does."""
+    low = F.lower(text)
+    out = None
     for kw in cfg.specialist_keywords:
-        cond = text.contains(kw.lower())
-        asks = cond if asks is None else (asks | cond)
-    regulator_types = activity_types.join(processes, "process_id").filter(
+        cond = low.contains(kw.lower())
+        out = cond if out is None else (out | cond)
+    return F.coalesce(out, F.lit(False))
+
+
+def regulator_cases(activities, activity_types, processes, cfg: Config) -> DataFrame:
+    """Ids of cases with an activity of a regulator ('NIP') process."""
+    types = activity_types.join(processes, "process_id").filter(
         F.upper(F.col("process")).contains(cfg.specialist_group_marker)
     ).select("type_id")
-    reg_cases = activities.select("case_id", "type_id").join(dim(regulator_types), "type_id").select("case_id")
-    c = cases.filter(asks).select("case_id").join(reg_cases, "case_id", "left_semi")
-    # The specialist's spelling is a scalar subquery: NULL when unavailable, which drops all.
-    return c.select("case_id", avail.alias("analyst"), F.lit(cfg.specialist_note).alias("note")).filter(
-        F.col("analyst").isNotNull()
+    return activities.select("case_id", "type_id").join(dim(types), "type_id").select("case_id").distinct()
+
+
+def specialist_override(cases, activities, activity_types, processes, roster_now, cfg: Config) -> DataFrame:
+    """Cases that must go to the regulator specialist: their text mentions a transfer
+    (case-insensitive keywords), one of their activities belongs to a regulator ('NIP')
+    process, and the specialist is 'ACTIVE' in a regulator group of the newest roster.
+    Open or not, every qualifying case is listed with the specialist's roster spelling."""
+    c = cases.filter(asks_transfer(F.col("text"), cfg)).select("case_id").join(
+        regulator_cases(activities, activity_types, processes, cfg), "case_id", "left_semi"
     )
+    return c.select("case_id", specialist_spelling(roster_now, cfg).alias("analyst"),
+                    F.lit(cfg.specialist_note).alias("note")).filter(F.col("analyst").isNotNull())
 
 
-def assignee_history_flag(ledger, activities, activity_types, teams, agents, cfg: Config) -> DataFrame:
-    """Per ledger case, whether its assignee (clean name) closed a non-opening home-team
-    activity of the case."""
+def closed_home_work(activities, activity_types, teams, agents, cfg: Config) -> DataFrame:
+    """Distinct (case, clean agent name) of closed, non-opening home-team activities."""
     types = dim(home_types(activity_types, teams, None, cfg).select("type_id"))
     done = activities.filter(
         is_set("ended_at") & F.col("description").isNotNull() & (F.col("description") != cfg.opening_step)
     ).join(types, "type_id").join(dim(agents.select("agent_id", clean_name("agent").alias("_k"))), "agent_id")
-    mine = done.select("case_id", "_k").join(
-        ledger.select("case_id", clean_name("analyst").alias("_k")), ["case_id", "_k"], "left_semi"
-    ).select("case_id").distinct().withColumn("has_history", F.lit(True))
-    return ledger.select("case_id").join(mine, "case_id", "left").select(
+    return done.select("case_id", "_k").distinct()
+
+
+def assignee_history_flag(ledger, activities, activity_types, teams, agents, cfg: Config) -> DataFrame:
+    """Per ledger case, whether its assignee (clean name) closed a non-opening home-team
+    activity of the case."""
+    mine = closed_home_work(activities, activity_types, teams, agents, cfg).withColumn("has_history", F.lit(True))
+    return ledger.select("case_id", clean_name("analyst").alias("_k")).join(mine, ["case_id", "_k"], "left").select(
         "case_id", F.coalesce(F.col("has_history"), F.lit(False)).alias("has_history")
     )
 
@@ -205,8 +221,8 @@ def worklist_frame(inputs, ledger: DataFrame, roster_now: DataFrame, cfg: Config
     """Wide worklist: one row per open case that has a ledger row and an open home-team
     activity of an allowed process (denied ids excluded), with everything later stages use.
 
-    The worklist's case ids are fixed first; cases, activities and the ledger are then
-    semi-joined to them, so the per-case facts are computed for worklist cases only.
+    Per-case facts (customer, regulator work, the assignee's closed work) are joined onto
+    the worklist rows, so each is computed once and only where the worklist needs it.
     """
     open_ids = open_case_ids(inputs.cases)
     if cfg.denied_case_ids:
@@ -216,33 +232,30 @@ def worklist_frame(inputs, ledger: DataFrame, roster_now: DataFrame, cfg: Config
         "case_id", "analyst", "reason", F.col("phase").alias("ledger_phase"), F.col("route_group").alias("ledger_group"),
         "assigned_at", "risk",
     )
-    # The base rows feed four joins below; keep them instead of re-deriving them each time.
-    base = open_ids.join(led, "case_id").join(act, "case_id").persist(StorageLevel.MEMORY_AND_DISK)
-    ids = base.select("case_id")
-    cases_w = inputs.cases.join(ids, "case_id", "left_semi")
-    acts_w = inputs.activities.join(ids, "case_id", "left_semi")
-    cases = cases_w.select(
+    cases = inputs.cases.select(
         "case_id", F.col("process_id").alias("case_process_id"), "complement_id", "customer_key",
         F.col("customer_name").alias("case_customer_name"), F.col("text").alias("case_text_raw"),
         F.col("started_at").alias("case_started_at"), F.col("deadline_at").alias("case_deadline_at"),
     )
-    customers = inputs.customers.select(
-        F.col("customer_key").alias("_ck"), F.col("name").alias("customer_name"), "plan"
-    )
-    override = specialist_override(
-        cases_w, acts_w, inputs.activity_types, inputs.processes, roster_now, cfg
-    ).select("case_id", F.col("analyst").alias("specialist"), F.col("note").alias("override_note"))
-    hist = assignee_history_flag(
-        ledger.join(ids, "case_id", "left_semi"), acts_w, inputs.activity_types, inputs.teams, inputs.agents, cfg
-    )
+    customers = inputs.customers.select(F.col("customer_key").alias("_ck"), F.col("name").alias("customer_name"), "plan")
+    regulator = regulator_cases(inputs.activities, inputs.activity_types, inputs.processes, cfg).withColumn(
+        "_regulator", F.lit(True))
+    history = closed_home_work(inputs.activities, inputs.activity_types, inputs.teams, inputs.agents, cfg).withColumn(
+        "has_history", F.lit(True))
     w = (
-        base.join(cases, "case_id")
+        open_ids.join(led, "case_id").join(act, "case_id").join(cases, "case_id")
         .join(customers, F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
         .join(dim(inputs.complements.select("complement_id", "complement")), "complement_id", "left")
         .join(dim(inputs.agents.select("agent_id", "agent")), "agent_id", "left")
-        .join(override, "case_id", "left")
-        .join(hist, "case_id", "left")
+        .join(regulator, "case_id", "left")
+        .withColumn("_k", clean_name("analyst"))
+        .join(history, ["case_id", "_k"], "left").drop("_k")
+    )
+    specialist = F.when(
+        asks_transfer(F.col("case_text_raw"), cfg) & F.coalesce(F.col("_regulator"), F.lit(False)),
+        specialist_spelling(roster_now, cfg),
     )
+    w = w.withColumns({"specialist": specialist, "override_note": F.when(specialist.isNotNull(), F.lit(cfg.specialist_note))}).drop("_regulator")
     applies = F.col("specialist").isNotNull()
     old, phase, note = revised_phase(
         applies, F.col("ledger_phase"), F.coalesce(F.col("has_history"), F.lit(False)),
