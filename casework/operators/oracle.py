@@ -1,11 +1,12 @@
 """Independent DuckDB SQL for queries whose result SQL can state, used to test the Spark
-jobs. Each statement lives in a ``.sql`` file named after the query, beside this module;
-tables are referenced as views named after the input tables."""
+jobs. Each statement lives in a ``.sql`` file named after the query, beside the code that
+computes it (batch operators here, streaming jobs in ``casework/streaming``); tables are
+referenced as views named after the input tables."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_FOLDERS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
 
-ORACLE_SQL: dict[str, str] = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+ORACLE_SQL: dict[str, str] = {p.stem: p.read_text() for d in _FOLDERS for p in sorted(d.glob("*.sql"))}
