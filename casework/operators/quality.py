@@ -26,13 +26,10 @@ def table_quality(name: str, df: DataFrame, declared: T.StructType) -> DataFrame
         aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"))
         if isinstance(actual[c], TIME_TYPES):
             aggs.append(F.count(F.when(is_sentinel(c), 1)).alias(f"s_{c}"))
-    totals = df.agg(*aggs)
-    # Repeated rows: rows minus distinct whole rows, counted by a grouped aggregate.
-    repeats = df.select(*cols).groupBy(*cols).count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("_rep")
-    )
-    # Both sides are single-row aggregates, joined on a constant key.
-    one = totals.withColumn("_k", F.lit(1)).join(repeats.withColumn("_k", F.lit(1)), "_k")
+    # Repeated rows: rows minus distinct whole rows, counted by a grouped aggregate and
+    # attached to the one-row totals as a scalar subquery.
+    repeats = df.select(*cols).groupBy(*cols).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)))
+    one = df.agg(*aggs).withColumn("_rep", repeats.scalar())
     rows = []
     for f in declared.fields:
         c = f.name

@@ -165,16 +165,14 @@ def notification(export_path: str, scorecard: DataFrame, totals: DataFrame, reci
     """One row holding what a notification carries: the export location, the scorecard and
     totals as JSON, and per audience the addresses and the names without an address. All
     parts are small aggregates (families, one totals row, roster-bounded recipients)."""
-    card = scorecard.agg(F.to_json(F.sort_array(F.collect_list(F.struct(*scorecard.columns)))).alias("scorecard"))
-    tot = totals.select(F.to_json(F.struct(*totals.columns)).alias("totals"))
+    card = scorecard.agg(F.to_json(F.sort_array(F.collect_list(F.struct(*scorecard.columns)))))
+    tot = totals.select(F.to_json(F.struct(*totals.columns)))
     per_aud = recips.groupBy("audience").agg(
         F.sort_array(F.collect_set("email")).alias("emails"),
         F.sort_array(F.collect_set(F.when(F.col("email").isNull(), F.col("analyst_key")))).alias("missing"),
     )
-    aud = per_aud.agg(F.to_json(F.sort_array(F.collect_list(F.struct("audience", "emails", "missing")))).alias("recipients"))
-    one = F.lit(1)
-    return (
-        card.withColumn("_k", one).join(tot.withColumn("_k", one), "_k", "full")
-        .join(aud.withColumn("_k", one), "_k", "full")
-        .select(F.lit(export_path).alias("export_path"), "scorecard", "totals", "recipients")
+    aud = per_aud.agg(F.to_json(F.sort_array(F.collect_list(F.struct("audience", "emails", "missing")))))
+    return scorecard.sparkSession.range(1).select(
+        F.lit(export_path).alias("export_path"), card.scalar().alias("scorecard"), tot.scalar().alias("totals"),
+        aud.scalar().alias("recipients"),
     )
