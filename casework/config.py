@@ -101,8 +101,8 @@ class Config:
     )
     other_family_process_ids: tuple[int, ...] = (5501, 5502, 5503, 5504, 5505, 5506)
     family_order: tuple[str, ...] = ("OMBUDSMAN", "REGULATOR", "OTHER", "UNMAPPED")
-    # Width of the case-id ranges used to number cases inside a large queue in parallel.
-    rank_bucket_width: int = 1 << 16
+    # Number of case-id ranges used to number cases inside a large queue in parallel.
+    rank_buckets: int = 4096
     extra: dict = field(default_factory=dict, compare=False)
 
     @property

@@ -34,14 +34,24 @@ def micros(c: Column) -> Column:
     return F.unix_micros(c.cast("timestamp"))
 
 
-def number_within(df: DataFrame, group: str, order: str, width: int, name: str = "k") -> DataFrame:
+def id_bucket(df: DataFrame, order: str, buckets: int) -> Column:
+    """Equal-width bucket (1..buckets) of ``order`` over the id range present in ``df``; the
+    range comes from one-row scalar subqueries, so the bucket count never depends on how
+    sparse the ids are."""
+    lo = df.agg(F.min(order)).scalar()
+    hi = df.agg(F.max(order) + 1).scalar()
+    return F.when(hi > lo, F.width_bucket(F.col(order), lo, hi, F.lit(buckets))).otherwise(F.lit(1))
+
+
+def number_within(df: DataFrame, group: str, order: str, buckets: int, name: str = "k") -> DataFrame:
     """1-based position of each row inside ``group`` by ascending ``order`` (a unique id).
 
     A plain window over the group would send a whole queue to one task. Rows are instead cut
-    into id ranges of ``width``; a small per-range count gives each range its offset, and rows
-    are numbered inside (group, range) in parallel. ``group`` must not be NULL.
+    into at most ``buckets`` id ranges; a small per-range count (groups times buckets rows)
+    gives each range its offset, and rows are numbered inside (group, range) in parallel.
+    ``group`` must not be NULL.
     """
-    with_b = df.withColumn("_b", F.floor(F.col(order) / F.lit(width)))
+    with_b = df.withColumn("_b", id_bucket(df, order, buckets))
     counts = with_b.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

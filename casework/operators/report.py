@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casework.config import Config
-from casework.functions.relational import count_if
+from casework.functions.relational import count_if, id_bucket
 from casework.functions.text import clean_name, not_blank
 from casework.sources.tables import dim
 
@@ -106,12 +106,12 @@ EXPORT_SCHEMA = T.StructType([
 
 
 def global_position(df: DataFrame, coarse: Sequence[Column], coarse_desc: Sequence[bool], id_col: str,
-                    width: int, name: str = "position") -> DataFrame:
+                    buckets: int, name: str = "position") -> DataFrame:
     """1-based position of every row by ``coarse`` keys then ascending ``id_col``, computed in
     parallel: rows are cut into (coarse keys, id range) buckets, a small table of bucket
     counts gives each bucket its offset, and rows are numbered inside their bucket."""
     keys = [c.alias(f"_c{i}") for i, c in enumerate(coarse)]
-    b = df.select("*", *keys, F.floor(F.col(id_col) / F.lit(width)).alias("_b"))
+    b = df.select("*", *keys, id_bucket(df, id_col, buckets).alias("_b"))
     bcols = [f"_c{i}" for i in range(len(coarse))] + ["_b"]
     counts = b.groupBy(*bcols).agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col(f"_c{i}").desc_nulls_last() if d else F.col(f"_c{i}").asc_nulls_first()
@@ -134,7 +134,7 @@ def global_position(df: DataFrame, coarse: Sequence[Column], coarse_desc: Sequen
 def export_rows(classified: DataFrame, cfg: Config) -> DataFrame:
     """Export rows in report order (business age descending, then case id) with formatted
     dates; ``position`` carries the order."""
-    pos = global_position(classified, [F.col("business_age")], [True], "case_id", cfg.rank_bucket_width)
+    pos = global_position(classified, [F.col("business_age")], [True], "case_id", cfg.rank_buckets)
     return pos.select(
         "position", "case_id", "analyst", "customer_key", "customer_name", "plan", "risk", "phase",
         "analyst_replaced", "process", "complement", "state", "city",

@@ -80,7 +80,7 @@ def test_reassign_deals_departing_cases_and_keeps_assignment_time(spark):
 def test_number_within_matches_a_plain_window(spark):
     rows = [(g, i) for g in ("a", "b") for i in range(0, 5000, 7)] + [("c", 3)]
     df = spark.createDataFrame(rows, "g string, case_id long")
-    got = {(r["g"], r["case_id"]): r["k"] for r in number_within(df, "g", "case_id", 100).collect()}
+    got = {(r["g"], r["case_id"]): r["k"] for r in number_within(df, "g", "case_id", 16).collect()}
     for g in ("a", "b", "c"):
         ids = sorted(i for gg, i in rows if gg == g)
         assert [got[(g, i)] for i in ids] == list(range(1, len(ids) + 1))
