@@ -28,8 +28,9 @@ PASSES = (1, 2, 3, 4)
 CHANGED = "_changed"
 
 
-def _run_pass(k: int, facts: RoutingFacts, ledger: DataFrame, cfg: Config) -> DataFrame:
-    """Applies pass ``k`` to ``ledger``; returns the new ledger with a ``_changed`` flag."""
+def _run_pass(k: int, facts: RoutingFacts, ledger: DataFrame, cfg: Config) -> tuple[DataFrame, DataFrame]:
+    """Applies pass ``k`` to ``ledger``; returns the new ledger with a ``_changed`` flag and
+    the pass's cached source rows (to release once the new ledger is written)."""
     if k in (1, 2, 3):
         eligible = eligible_cases(facts, ledger)
         if k == 1:
@@ -40,11 +41,11 @@ def _run_pass(k: int, facts: RoutingFacts, ledger: DataFrame, cfg: Config) -> Da
             delta = assign_new_round_robin(facts, eligible, ledger.drop(CHANGED), cfg)
         delta = as_ledger_rows(delta).persist()
         require_unique(delta, "case_id", f"pass {k}")
-        return insert_missing(ledger, delta.withColumn(CHANGED, F.lit(True)), "case_id")
+        return insert_missing(ledger, delta.withColumn(CHANGED, F.lit(True)), "case_id"), delta
     moved = reassign_departing(facts, ledger.drop(CHANGED), cfg).persist()
     require_unique(moved, "case_id", "pass 4")
     cols = ["analyst", "phase", "origin", "reason", "updated_at", CHANGED]
-    return update_matched(ledger, moved.withColumn(CHANGED, F.lit(True)), "case_id", cols)
+    return update_matched(ledger, moved.withColumn(CHANGED, F.lit(True)), "case_id", cols), moved
 
 
 def assign_ledger(inputs: Inputs, cfg: Config, ledger: DataFrame | None = None,
@@ -67,7 +68,9 @@ def assign_ledger(inputs: Inputs, cfg: Config, ledger: DataFrame | None = None,
         if storage.committed(spark, path):
             cur = spark.read.parquet(path)
             continue
-        cur = storage.write_snapshot(_run_pass(k, facts, cur, cfg), path)
+        nxt, source = _run_pass(k, facts, cur, cfg)
+        cur = storage.write_snapshot(nxt, path)
+        source.unpersist()
     return cur
 
 
