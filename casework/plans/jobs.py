@@ -462,17 +462,19 @@ def recipients_for(spark: SparkSession, data_dir: str, directory: DataFrame, cfg
 def report_export(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Writes the ordered export with a header and returns it read back from the file."""
     _, c = _classification(spark, data_dir, cfg)
-    path = storage.new_run_dir(spark, "export")
-    report.write_export(report.export_rows(classified_table(c), cfg), path)
-    return report.read_export(spark, path)
+    folder = storage.new_run_dir(spark, "export")
+    result = storage.materialize(classified_table(c), f"{folder}/classified")
+    report.write_export(report.export_rows(result, cfg), f"{folder}/export")
+    return report.read_export(spark, f"{folder}/export")
 
 
 def report_notification_for(spark: SparkSession, data_dir: str, directory: DataFrame,
                             cfg: Config = DEFAULT) -> DataFrame:
     """Whole report stage: export file, scorecard, totals and recipients in one row."""
     i, f = _with_family(spark, data_dir, cfg)
-    f = f.persist()
-    path = storage.new_run_dir(spark, "export")
+    folder = storage.new_run_dir(spark, "report")
+    f = storage.materialize(f, f"{folder}/classified")
+    path = f"{folder}/export"
     report.write_export(report.export_rows(f.drop("family"), cfg), path)
     return report.notification(path, report.sla_scorecard(f, cfg), report.sla_totals(f), report.recipients(f, directory))
 
