@@ -20,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.components import connected_components
@@ -29,6 +29,11 @@ from casework.sources import storage
 
 #: Sets sharing a signature that are still compared with each other right away.
 SMALL = 8
+#: Signatures of a set in one band, when its parts are many. All of them differ between linked
+#: sets with a chance below one in 10^9.
+ENOUGH = 64
+#: 64-bit words of a parity sketch.
+SKETCH_WORDS = 16
 #: Documents for each of the buckets that signatures are dealt into.
 BUCKET_DOCS = 4000
 
@@ -57,16 +62,18 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         k = 2 * (100 - percent) * top // (100 + percent)
         if k == 0:
             continue  # linked sets of this size are equal
-        # Few parts may leave one empty in many sets; subsets of parts keep signatures telling.
+        # Few parts may leave one empty in many sets; subsets of parts keep signatures telling. Of
+        # many parts about a third stay equal in linked sets, so ENOUGH of them always hold one.
         width = 3 if k <= 5 else 2 if k <= 12 else 1
         parts = k + width
         part = (mix(shingles + np.uint64(number)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         order = np.argsort(part)
-        held, starts = np.unique(part[order], return_index=True)
+        held, starts, counts = np.unique(part[order], return_index=True, return_counts=True)
         sums = np.zeros(parts, np.uint64)
         sums[held] = np.add.reduceat(mix(shingles * np.uint64(3))[order], starts)
         if width == 1:
-            chosen, content = held.astype(np.uint64), sums[held]
+            chosen = held[counts >= (2 if k <= 30 else 3)][:ENOUGH]
+            content = sums[chosen]
         else:
             groups = subsets(parts, width)
             chosen, content = np.arange(len(groups), dtype=np.uint64), np.zeros(len(groups), np.uint64)
@@ -81,6 +88,22 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Every shingle flips one of the sketch's bits. Two sketches therefore differ in at most as
+    many bits as their sets differ in shingles."""
+    bits = np.bincount((mix(shingles) >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and sketches of two sets allow a link."""
+    one, two = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)),
+                F.lit(0))
+    return (100 * F.least(one, two) >= percent * F.greatest(one, two)) & (
+        (100 + percent) * apart <= (100 - percent) * (one + two))
+
+
 def _entries(texts: pa.Array, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(signature, set) of every distinct non-empty set in a batch of texts."""
     sets = {}
@@ -116,8 +139,9 @@ def _thinned(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _candidates(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets to compare, and the signatures that more than ``SMALL`` sets share."""
-    order = np.lexsort((node, signature))
+    """Pairs of sets to compare, and the signatures that more than ``SMALL`` sets share. Each of
+    these pairs its sets with another one of them, so near copies find some close relative."""
+    order = np.lexsort((mix(node.view(np.uint64) + mix(signature.view(np.uint64))), signature))
     signature, node = signature[order], node[order]
     fresh = np.ones(len(node), bool)
     fresh[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
@@ -130,7 +154,7 @@ def _candidates(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np
     for step in range(1, SMALL):
         later = index[~large & (index - start >= step)]
         pairs.append(np.stack([node[later - step], node[later]], axis=1))
-    return np.unique(np.concatenate(pairs), axis=0), np.unique(signature[large])
+    return np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0), np.unique(signature[large])
 
 
 def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id",
@@ -153,9 +177,15 @@ def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
             sets = [shingle_set(t.as_py(), words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())], names=["id", "key", "n", "node"])
-
-    sets = storage.write_snapshot(texts.mapInArrow(describe, "id long, key long, n long, node long"), f"{folder}/sets")
+                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                names=["id", "key", "n", "node", "sketch"])
+
+    sets = storage.write_snapshot(texts.mapInArrow(describe, "id long, key long, n long, node long, sketch array<long>"), f"{folder}/sets")
+    # One row stands for each distinct set; ids may repeat with other texts.
+    nodes = storage.write_snapshot(
+        sets.filter("node is not null").groupBy("node").agg(F.min(F.struct("id", "key", "n", "sketch")).alias("of")).select(
+            "node", "of.*"), f"{folder}/nodes")
     buckets = max(1, sets.count() // BUCKET_DOCS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +208,7 @@ def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
     met = storage.write_snapshot(
         texts.mapInArrow(deal, "bucket long, entries binary").groupBy("bucket").applyInArrow(meet, "a long, b long"),
         f"{folder}/met")
-    links = _verified(texts, sets, met.filter("b is not null").distinct(), words, percent, f"{folder}/first")
+    links = _verified(texts, nodes, met.filter("b is not null").distinct(), words, percent, f"{folder}/first")
     frequent = met.filter("b is null").select(F.col("a").alias("signature")).distinct()
     labels = connected_components(links, f"{folder}/components")
     if not frequent.isEmpty():
@@ -193,25 +223,32 @@ def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
             members.join(labels, "node", "left").select("signature", "node", F.coalesce("label", "node").alias("label")),
             f"{folder}/members")
         mixed = members.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
-        apart = members.join(mixed, "signature").select("signature", "node", "label")
-        rest = apart.alias("p").join(apart.alias("q"), "signature").filter("p.label < q.label").select(
+        apart = members.join(mixed, "signature").select("signature", "node", "label").join(
+            nodes.select("node", "n", "sketch"), "node")
+        rest = apart.alias("p").join(
+            apart.alias("q"), (F.col("p.signature") == F.col("q.signature")) & (F.col("p.label") < F.col("q.label"))
+            & _may_link("p", "q", percent)).select(
             F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
         rest = storage.write_snapshot(rest, f"{folder}/rest")
         if not rest.isEmpty():
-            links = links.union(_verified(texts, sets, rest, words, percent, f"{folder}/second"))
+            links = links.union(_verified(texts, nodes, rest, words, percent, f"{folder}/second"))
             labels = connected_components(links, f"{folder}/all-components")
-    return _components(sets, labels, id_col)
+    return _components(sets, nodes, labels, id_col)
 
 
-def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int,
+def _verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int,
               folder: str) -> DataFrame:
-    """The pairs ``(a, b)`` of sets that reach the threshold, by their exact shingles."""
-    pairs = storage.write_snapshot(pairs, f"{folder}/pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    # One text stands for each set; ids may repeat with other texts.
-    chosen = sets.join(nodes, "node").groupBy("node").agg(F.min(F.struct("id", "key")).alias("of")).select(
-        "node", "of.id", "of.key")
-    held = storage.write_snapshot(texts.join(chosen, ["id", "key"]).select("node", "text"), f"{folder}/texts")
+    """The pairs ``(a, b)`` of sets that reach the threshold, by their exact shingles. Sizes and
+    sketches rule most others out before any text is read."""
+    sketches = nodes.select("node", "n", "sketch")
+    pairs = storage.write_snapshot(
+        pairs.join(sketches.alias("q"), F.col("b") == F.col("q.node")).join(
+            sketches.alias("p"), F.col("a") == F.col("p.node")).filter(_may_link("p", "q", percent)).select("a", "b"),
+        f"{folder}/pairs")
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    held = storage.write_snapshot(
+        texts.join(nodes.join(wanted, "node").select("node", "id", "key"), ["id", "key"]).select("node", "text"),
+        f"{folder}/texts")
     left = held.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = held.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
 
@@ -232,10 +269,10 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, p
         f"{folder}/links")
 
 
-def _components(sets: DataFrame, labels: DataFrame, id_col: str) -> DataFrame:
+def _components(sets: DataFrame, nodes: DataFrame, labels: DataFrame, id_col: str) -> DataFrame:
     """Names every component after its smallest id."""
-    firsts = sets.filter("node is not null").groupBy("node").agg(F.min("id").alias("first"))
-    grouped = firsts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    grouped = nodes.select("node", F.col("id").alias("first")).join(labels, "node", "left").withColumn(
+        "label", F.coalesce("label", "node"))
     smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
     named = grouped.join(smallest, "label").select("node", "component_id")
     return sets.join(named, "node", "left").select(
