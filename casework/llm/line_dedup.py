@@ -54,7 +54,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     spark = docs.sparkSession
     folder = storage.new_run_dir(spark, "line-dedup")
     key = F.xxhash64(text_col)
-    split = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.coalesce(site_col, F.lit("")).alias("site"),
+    split = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.xxhash64(site_col).alias("site"),
                         F.posexplode(F.split(text_col, "\n")).alias("at", "raw")).withColumn("raw", _plain(F.col("raw")))
     lines = storage.write_snapshot(
         split.filter(F.size(F.split("raw", " ")) >= min_words).select(
