@@ -7,23 +7,7 @@ configuration so that reruns and restarts of a day's run give the same answer.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
-
-# National holidays (Brazil) used by the business-day calendar, 2024 to 2027.
-NATIONAL_HOLIDAYS = (
-    "2024-01-01", "2024-02-12", "2024-02-13", "2024-03-29", "2024-04-21", "2024-05-01",
-    "2024-05-30", "2024-09-07", "2024-10-12", "2024-11-02", "2024-11-15", "2024-11-20",
-    "2024-12-25",
-    "2025-01-01", "2025-03-03", "2025-03-04", "2025-04-18", "2025-04-21", "2025-05-01",
-    "2025-06-19", "2025-09-07", "2025-10-12", "2025-11-02", "2025-11-15", "2025-11-20",
-    "2025-12-25",
-    "2026-01-01", "2026-02-16", "2026-02-17", "2026-04-03", "2026-04-21", "2026-05-01",
-    "2026-06-04", "2026-09-07", "2026-10-12", "2026-11-02", "2026-11-15", "2026-11-20",
-    "2026-12-25",
-    "2027-01-01", "2027-02-15", "2027-02-16", "2027-04-02", "2027-04-21", "2027-05-01",
-    "2027-05-27", "2027-09-07", "2027-10-12", "2027-11-02", "2027-11-15", "2027-11-20",
-    "2027-12-25",
-)
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -76,7 +60,8 @@ class Config:
     specialist_group_marker: str = "NIP"
     specialist_note: str = "Case directed to the regulator specialist at the request in its text."
     # Business days and backlog.
-    holidays: tuple[str, ...] = NATIONAL_HOLIDAYS
+    # Holidays besides the national ones, as ISO dates.
+    further_holidays: tuple[str, ...] = ()
     customer_deadline_days: int = 5
     backlog_after_days: int = 5
     # Hide cases whose assignee is still marked for handover.
@@ -101,9 +86,6 @@ class Config:
     )
     other_family_process_ids: tuple[int, ...] = (5501, 5502, 5503, 5504, 5505, 5506)
     family_order: tuple[str, ...] = ("OMBUDSMAN", "REGULATOR", "OTHER", "UNMAPPED")
-    # Number of case-id ranges used to number cases inside a large queue in parallel.
-    rank_buckets: int = 4096
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def today(self) -> str:

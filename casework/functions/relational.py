@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casework.sources import storage
+
 
 class DuplicateKeyError(ValueError):
     """A merge source holds a key more than once."""
@@ -34,33 +36,23 @@ def micros(c: Column) -> Column:
     return F.unix_micros(c.cast("timestamp"))
 
 
-def id_bucket(df: DataFrame, order: str, buckets: int) -> Column:
-    """Equal-width bucket (1..buckets) of ``order`` over the id range present in ``df``; the
-    range comes from one-row scalar subqueries, so the bucket count never depends on how
-    sparse the ids are."""
-    lo = df.agg(F.min(order)).scalar()
-    hi = df.agg(F.max(order) + 1).scalar()
-    return F.when(hi > lo, F.width_bucket(F.col(order), lo, hi, F.lit(buckets))).otherwise(F.lit(1))
-
+def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), name: str = "k") -> DataFrame:
+    """1-based position of each row by ``order``, within its ``group`` if one is named.
 
-def number_within(df: DataFrame, group: str, order: str, buckets: int, name: str = "k") -> DataFrame:
-    """1-based position of each row inside ``group`` by ascending ``order`` (a unique id).
-
-    A plain window over the group would send a whole queue to one task. Rows are instead cut
-    into at most ``buckets`` id ranges; a small per-range count (groups times buckets rows)
-    gives each range its offset, and rows are numbered inside (group, range) in parallel.
-    ``group`` must not be NULL.
+    A plain window would send a whole queue to one task. Spark instead cuts the rows into ranges
+    of about equal size by sampling them, a count per range gives each range its offset, and rows
+    are numbered inside their range. The ranges are written once, since a second sample could cut
+    elsewhere. ``group`` columns must not be NULL, and ``order`` must be unique within a group.
     """
-    with_b = df.withColumn("_b", id_bucket(df, order, buckets))
-    counts = with_b.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(group, "_b").orderBy(order)
-    return (
-        with_b.join(offsets, [group, "_b"])
-        .withColumn(name, (F.row_number().over(inside) + F.col("_off")).cast("int"))
-        .drop("_b", "_off")
-    )
+    placed = storage.write_snapshot(
+        df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()),
+        storage.new_run_dir(df.sparkSession, "numbered"))
+    counts = placed.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    inside = Window.partitionBy(*group, "_range").orderBy(*order)
+    return placed.join(offsets, [*group, "_range"]).withColumn(
+        name, (F.row_number().over(inside) + F.col("_before")).cast("int")).drop("_range", "_before")
 
 
 def slot_of(k: Column, n: Column) -> Column:

@@ -83,14 +83,50 @@ def day_status_open(due, cfg: Config) -> Column:
     )
 
 
-def holiday_array(cfg: Config) -> Column:
-    """The configured holidays as one array literal (a single SQL expression)."""
-    return F.expr("array(" + ", ".join(f"DATE'{h}'" for h in cfg.holidays) + ")")
+def easter(year: int) -> dt.date:
+    """Easter Sunday of the Gregorian calendar: the Sunday after the first full moon of spring."""
+    century, golden = year // 100, year % 19
+    moon = (15 + 19 * golden + century - century // 4 - (8 * century + 13) // 25) % 30
+    moon -= moon == 29 or (moon == 28 and golden > 10)
+    full = dt.date(year, 3, 21) + dt.timedelta(days=moon)
+    return full + dt.timedelta(days=7 - (full.weekday() + 1) % 7)
 
 
-def is_business_day(d, cfg: Config) -> Column:
+#: National holidays (Brazil): month and day, and days counted from Easter Sunday.
+FIXED_HOLIDAYS = ((1, 1), (4, 21), (5, 1), (9, 7), (10, 12), (11, 2), (11, 15), (11, 20), (12, 25))
+EASTER_HOLIDAYS = (-48, -47, -2, 60)
+#: Years whose Easter the column functions know.
+FIRST_YEAR, LAST_YEAR = 1900, 2299
+
+
+def national_holidays(year: int) -> list[dt.date]:
+    return sorted([dt.date(year, m, d) for m, d in FIXED_HOLIDAYS]
+                  + [easter(year) + dt.timedelta(days=n) for n in EASTER_HOLIDAYS])
+
+
+def _easter_of(year: Column) -> Column:
+    dates = ", ".join(f"DATE'{easter(y)}'" for y in range(FIRST_YEAR, LAST_YEAR + 1))
+    return F.try_element_at(F.expr(f"array({dates})"), year - (FIRST_YEAR - 1))
+
+
+def holidays_of(year: Column, cfg: Config) -> Column:
+    """The national holidays of a year, and the further ones of ``cfg`` that fall into it."""
+    fixed = [F.make_date(year, F.lit(m), F.lit(d)) for m, d in FIXED_HOLIDAYS]
+    movable = F.transform(F.array(*map(F.lit, EASTER_HOLIDAYS)), lambda n: F.date_add(_easter_of(year), n))
+    days = F.concat(F.array(*fixed), movable)
+    if not cfg.further_holidays:
+        return days
+    further = F.expr("array(" + ", ".join(f"DATE'{h}'" for h in cfg.further_holidays) + ")")
+    return F.array_union(days, F.filter(further, lambda h: F.year(h) == year))
+
+
+def is_holiday(d, cfg: Config) -> Column:
     d = _c(d)
-    return ~F.dayofweek(d).isin(1, 7) & ~F.array_contains(holiday_array(cfg), d)
+    return F.coalesce(F.array_contains(holidays_of(F.year(d), cfg), d), F.lit(False))
+
+
+def is_business_day(d, cfg: Config) -> Column:
+    return ~F.dayofweek(_c(d)).isin(1, 7) & ~is_holiday(d, cfg)
 
 
 def weekdays_between(a, b) -> Column:
@@ -110,8 +146,9 @@ def business_days_between(a, b, cfg: Config) -> Column:
     A pure expression, so ages of billions of cases need no join with a calendar.
     """
     a, b = _c(a), _c(b)
+    years = F.sequence(F.year(a), F.year(F.greatest(a, b)))
     hol = F.filter(
-        holiday_array(cfg),
+        F.flatten(F.transform(years, lambda y: holidays_of(y, cfg))),
         lambda h: (h >= a) & (h < b) & ~F.dayofweek(h).isin(1, 7),
     )
     return (weekdays_between(a, b) - F.size(hol)).cast("int")

@@ -3,13 +3,13 @@ counts per team, waiting work per team and business-age quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.config import Config
 from casework.functions.relational import count_if
 from casework.functions.text import clean_name
-from casework.functions.times import business_days_between, is_sentinel, today
+from casework.functions.times import business_days_between, is_sentinel, is_set, null_if_sentinel, today
 from casework.operators.activity import step_types
 from casework.operators.cases import case_flags
 from casework.operators.refine import activity_day_status
@@ -86,3 +86,58 @@ def business_age_quantiles(cases: DataFrame, processes: DataFrame, cfg: Config,
         "process_id", "process", "n_open",
         F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"),
     )
+
+
+def deadline_compliance(cases: DataFrame, processes: DataFrame, cfg: Config) -> DataFrame:
+    """Per process and month of closing, how many finished cases met their deadline and how many
+    business days they took. Cancelled cases don't count as finished."""
+    start, end = F.to_date("started_at"), F.to_date("ended_at")
+    due = F.to_date(null_if_sentinel("deadline_at"))
+    finished = cases.filter(is_set("ended_at") & is_sentinel("cancelled_at"))
+    counts = finished.groupBy("process_id", F.date_format("ended_at", "MM-yyyy").alias("month")).agg(
+        F.count("*").alias("finished"), count_if(due.isNull()).alias("no_deadline"), count_if(end > due).alias("late"),
+        count_if(end <= due).alias("on_time"), F.avg(business_days_between(start, end, cfg)).alias("mean_business_days"))
+    return counts.join(dim(processes.select("process_id", "process")), "process_id", "left").select(
+        "process_id", "month", "process", "finished", "no_deadline", "late", "on_time",
+        F.try_divide("on_time", F.col("on_time") + F.col("late")).alias("on_time_share"), "mean_business_days")
+
+
+def team_dwell_time(cases: DataFrame, activities: DataFrame, types: DataFrame, teams: DataFrame,
+                    processes: DataFrame) -> DataFrame:
+    """Per process and team, how long closed steps took and their share of the process's time.
+
+    The 90th percentile is exact: minutes repeat often, so they are counted first and the ranks run
+    over the counts.
+    """
+    steps = activities.filter(is_set("ended_at") & ~is_sentinel("started_at")).distinct()
+    minutes = F.greatest(F.timestamp_diff("MINUTE", F.col("started_at"), F.col("ended_at")), F.lit(0))
+    named = dim(types.select("type_id", "team_id").join(dim(teams), "team_id", "left").select("type_id", "team"))
+    rows = steps.join(named, "type_id", "left").join(cases.select("case_id", "process_id"), "case_id", "left").select(
+        F.struct("process_id", "team").alias("key"), "case_id", minutes.alias("minutes"))
+    totals = rows.groupBy("key").agg(F.count("*").alias("steps"), F.count_distinct("case_id").alias("cases"),
+                                     F.sum("minutes").alias("total_minutes"), F.avg("minutes").alias("mean_minutes"))
+    upto = Window.partitionBy("key").orderBy("minutes")
+    ranks = rows.groupBy("key", "minutes").count().withColumn("rank", F.sum("count").over(upto))
+    p90 = ranks.join(totals.select("key", "steps"), "key").filter(10 * F.col("rank") >= 9 * F.col("steps")).groupBy(
+        "key").agg(F.min("minutes").alias("p90_minutes"))
+    of_process = F.sum("total_minutes").over(Window.partitionBy("key.process_id"))
+    return totals.join(p90, "key").select("key.*", "steps", "cases", "total_minutes", "mean_minutes", "p90_minutes",
+                                          F.try_divide("total_minutes", of_process).alias("share")).join(
+        dim(processes.select("process_id", "process")), "process_id", "left").select(
+        "process_id", "team", "process", "steps", "cases", "total_minutes", "mean_minutes", "p90_minutes", "share")
+
+
+LEDGER_FACTS = ("analyst", "route_group", "phase", "origin", "reason", "risk")
+
+
+def ledger_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cases that a run gave a new owner or other ledger facts, with the values before and after.
+    An owner's spelling alone is an update, not a move."""
+    before = old.select("case_id", F.struct(*LEDGER_FACTS).alias("old"))
+    pairs = new.select("case_id", F.struct(*LEDGER_FACTS).alias("new")).join(before, "case_id", "left").filter(
+        ~F.col("old").eqNullSafe(F.col("new")))
+    moved = ~clean_name("old.analyst").eqNullSafe(clean_name("new.analyst"))
+    return pairs.select(
+        "case_id", F.when(F.col("old").isNull(), "ASSIGNED").when(moved, "MOVED").otherwise("UPDATED").alias("change"),
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("analyst", "phase", "risk") for side in ("old", "new")],
+        "new.origin", "new.reason")

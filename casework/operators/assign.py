@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.config import Config
-from casework.functions.relational import insert_missing, number_within, slot_of, update_matched
+from casework.functions.relational import number_rows, slot_of
 from casework.functions.text import clean_name, fold_name
 from casework.functions.times import run_time
 from casework.operators.activity import (
@@ -28,7 +28,7 @@ from casework.operators.activity import (
     last_handler_from_facts,
     route_group_from_facts,
 )
-from casework.operators.cases import case_flags, open_case_ids
+from casework.operators.cases import open_case_ids
 from casework.operators.roster import active_slots, latest_roster
 from casework.sources.storage import materialize
 from casework.sources.tables import LEDGER_COLUMNS, Inputs, dim
@@ -152,7 +152,7 @@ def analyst_workload(ledger: DataFrame, open_ids: DataFrame, roster_now: DataFra
 def _deal(cands: DataFrame, workload: DataFrame, cfg: Config) -> DataFrame:
     """Numbers candidates by case id inside their folded group and gives case k the slot at
     position (k - 1) mod size + 1. Groups without slots get no rows."""
-    numbered = number_within(cands, "group_key", "case_id", cfg.rank_buckets)
+    numbered = number_rows(cands, [F.col("case_id")], ["group_key"])
     sizes = workload.select("group_key", "group_size").distinct()
     with_pos = numbered.join(dim(sizes), "group_key").withColumn(
         "position", slot_of(F.col("k"), F.col("group_size"))
@@ -228,7 +228,7 @@ def plain_round_robin(facts: RoutingFacts, cfg: Config) -> DataFrame:
     ledger: per exact group, case k (by id) gets analyst (k - 1) mod n + 1 in binary name
     order; NULL when the group has no active analyst."""
     cands = facts.open_ids.join(facts.groups.filter(F.col("route_group").isNotNull()), "case_id")
-    numbered = number_within(cands, "route_group", "case_id", cfg.rank_buckets)
+    numbered = number_rows(cands, [F.col("case_id")], ["route_group"])
     names = facts.roster_now.filter(
         (F.col("status") == "ACTIVE") & F.col("analyst").isNotNull() & F.col("route_group").isNotNull()
     ).select("route_group", "analyst").distinct()

@@ -12,8 +12,11 @@ from casework.functions.text import clean_name, first_token, fold_name, has_whol
 from casework.functions.times import (
     business_days_between,
     deadline_status,
+    is_business_day,
+    is_holiday,
     is_sentinel,
     is_set,
+    null_if_sentinel,
     to_local,
     today,
 )
@@ -28,6 +31,16 @@ def business_age(cases: DataFrame, cfg: Config) -> DataFrame:
     return cases.select("case_id", age.alias("business_age"), (age > cfg.backlog_after_days).alias("backlog"))
 
 
+def business_calendar(cases: DataFrame, cfg: Config) -> DataFrame:
+    """One row per day from the first to the last start or deadline date of the cases. The business
+    days from one day up to another are the difference of their ``business_index``."""
+    dates = [F.to_date(null_if_sentinel(c)) for c in ("started_at", "deadline_at")]
+    span = cases.agg(F.min(F.least(*dates)).alias("first"), F.max(F.greatest(*dates)).alias("last")).filter("first IS NOT NULL")
+    return span.select("first", F.explode(F.sequence("first", "last")).alias("day")).select(
+        "day", is_holiday("day", cfg).alias("is_holiday"), is_business_day("day", cfg).alias("is_business"),
+        business_days_between("first", "day", cfg).alias("business_index"))
+
+
 def sla_status(cases: DataFrame, current: DataFrame, cfg: Config) -> DataFrame:
     """Minute-level deadline status of each case and of its current activity."""
     cur = current.select("case_id", F.col("due_at").alias("_due"))

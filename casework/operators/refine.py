@@ -13,6 +13,7 @@ from casework.functions.times import (
     is_business_day,
     is_sentinel,
     is_set,
+    null_if_sentinel,
     run_time,
     today,
 )
@@ -20,9 +21,6 @@ from casework.operators.activity import home_types, worklist_activity
 from casework.operators.cases import open_case_ids
 from casework.sources.tables import dim
 
-# How far ahead a five-business-day deadline can fall (weekends and holiday runs included).
-_DEADLINE_LOOKAHEAD_DAYS = 31
-
 
 def specialist_spelling(roster_now: DataFrame, cfg: Config) -> Column:
     """The specialist's newest-roster spelling when 'ACTIVE' in a regulator group, else NULL
@@ -149,9 +147,9 @@ def activity_sla(activities: DataFrame, cfg: Config) -> DataFrame:
 
 
 def business_deadline(start: Column, cfg: Config) -> Column:
-    """The n-th business day counting the start date as day 1 when it is a business day."""
+    """The n-th business day, within twice as many days and two weeks, counting the start date as day 1 when it is a business day."""
     d = F.to_date(start)
-    days = F.sequence(d, F.date_add(d, _DEADLINE_LOOKAHEAD_DAYS))
+    days = F.sequence(d, F.date_add(d, 2 * cfg.customer_deadline_days + 14))
     return F.element_at(F.filter(days, lambda x: is_business_day(x, cfg)), cfg.customer_deadline_days)
 
 
@@ -183,38 +181,34 @@ def closing_note_clean(activities: DataFrame, cfg: Config) -> DataFrame:
     )
 
 
-AMOUNT_KINDS = ("refund", "refund_reference", "invoice", "discount_fallback", "discount", "reversal")
+AMOUNT_KINDS = ("REFUND", "INVOICE", "DISCOUNT", "DISCOUNT_FALLBACK", "REVERSAL")
 
 
-def case_amounts(cases: DataFrame, amounts: DataFrame, refund_process: int = 8201,
-                 no_invoice_processes=(6298, 8201)) -> DataFrame:
-    """Refund, invoice, discount, reversal and refund-reference amounts per case, from money
-    text written as '1.234,56' in a long (case, kind, value) table.
+def case_amounts(cases: DataFrame, amounts: DataFrame, unknown_text: str = "NAO INFORMADO") -> DataFrame:
+    """Refund, invoice, discount and reversal of each case and its refund reference, from money
+    text such as '1.234,56' in a long (case, kind, value) table.
 
-    Refund counts only for the refund process; invoices never for the listed processes;
-    blank or missing values are zero, except that a missing discount falls back to the
-    fallback value, which may be NULL; the refund reference is kept for the refund process
-    only, the unknown placeholder becoming NULL.
+    Of several readable values of one kind the largest counts; a kind without one is zero. A
+    missing discount takes the fallback's value. The reference is free text, NULL when unknown.
     """
-    wide = amounts.filter(F.col("kind").isin(*AMOUNT_KINDS)).groupBy("case_id").pivot("kind", list(AMOUNT_KINDS)).agg(
-        F.max("value")
-    )
-    j = cases.select("case_id", "process_id").join(wide, "case_id", "left")
+    money = amounts.withColumn("money", parse_money(F.col("value")))
+    wide = money.groupBy("case_id").agg(
+        *[F.max(F.when(F.col("kind") == k, F.col("money"))).alias(k.lower()) for k in AMOUNT_KINDS],
+        F.max(F.when((F.col("kind") == "REFUND_REFERENCE") & not_blank("value") & (F.trim("value") != unknown_text),
+                     F.trim("value"))).alias("refund_reference"))
     zero = F.lit(0).cast("decimal(18,2)")
-
-    def money(kind: str) -> Column:
-        return F.when(not_blank(kind), F.coalesce(parse_money(F.col(kind)), zero)).otherwise(zero)
-
-    is_refund = F.col("process_id") == refund_process
-    discount = F.when(F.col("discount").isNotNull(), money("discount")).otherwise(parse_money(F.col("discount_fallback")))
-    return j.select(
-        "case_id",
-        F.when(is_refund, money("refund")).otherwise(zero).alias("refund"),
-        F.when(F.col("process_id").isin(*no_invoice_processes), zero).otherwise(money("invoice")).alias("invoice"),
-        discount.alias("discount"),
-        money("reversal").alias("reversal"),
-        F.when(is_refund, F.nullif(F.col("refund_reference"), F.lit("NAO INFORMADO"))).alias("refund_reference"),
-    )
+    return cases.select("case_id").join(wide, "case_id", "left").select(
+        "case_id", F.coalesce("refund", zero).alias("refund"), F.coalesce("invoice", zero).alias("invoice"),
+        F.coalesce("discount", "discount_fallback", zero).alias("discount"),
+        F.coalesce("reversal", zero).alias("reversal"), "refund_reference")
+
+
+def member_details(cases: DataFrame, customers: DataFrame, unknown_text: str = "NAO INFORMADO") -> DataFrame:
+    """Membership of each case's customer by its raw customer key: an unknown kinship is empty, and
+    a member who has not left has no leaving date."""
+    members = customers.select("customer_key", F.when(F.col("kinship") == unknown_text, "").otherwise(
+        F.col("kinship")).alias("kinship"), "member_type", "joined_at", F.to_date(null_if_sentinel("left_at")).alias("left_on"))
+    return cases.select("case_id", "customer_key").join(members, "customer_key", "left").drop("customer_key")
 
 
 def worklist_frame(inputs, ledger: DataFrame, roster_now: DataFrame, cfg: Config) -> DataFrame:

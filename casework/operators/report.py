@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casework.config import Config
-from casework.functions.relational import count_if, id_bucket
+from casework.functions.relational import count_if, number_rows
 from casework.functions.text import clean_name, not_blank
 from casework.sources.tables import dim
 
@@ -105,36 +105,10 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def global_position(df: DataFrame, coarse: Sequence[Column], coarse_desc: Sequence[bool], id_col: str,
-                    buckets: int, name: str = "position") -> DataFrame:
-    """1-based position of every row by ``coarse`` keys then ascending ``id_col``, computed in
-    parallel: rows are cut into (coarse keys, id range) buckets, a small table of bucket
-    counts gives each bucket its offset, and rows are numbered inside their bucket."""
-    keys = [c.alias(f"_c{i}") for i, c in enumerate(coarse)]
-    b = df.select("*", *keys, id_bucket(df, id_col, buckets).alias("_b"))
-    bcols = [f"_c{i}" for i in range(len(coarse))] + ["_b"]
-    counts = b.groupBy(*bcols).agg(F.count(F.lit(1)).alias("_n"))
-    order = [F.col(f"_c{i}").desc_nulls_last() if d else F.col(f"_c{i}").asc_nulls_first()
-             for i, d in enumerate(coarse_desc)] + [F.col("_b")]
-    # The bucket-count table is small (distinct coarse keys times id ranges).
-    offsets = counts.select(
-        *[F.col(c).alias(f"_o{c}") for c in bcols],
-        F.sum("_n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)).alias("_off"),
-    )
-    inside = Window.partitionBy(*bcols).orderBy(id_col)
-    on = [F.col(c).eqNullSafe(F.col(f"_o{c}")) for c in bcols]
-    return (
-        b.join(F.broadcast(offsets), on)
-        .drop(*[f"_o{c}" for c in bcols])
-        .withColumn(name, (F.row_number().over(inside) + F.coalesce(F.col("_off"), F.lit(0))).cast("int"))
-        .drop(*bcols, "_off")
-    )
-
-
 def export_rows(classified: DataFrame, cfg: Config) -> DataFrame:
     """Export rows in report order (business age descending, then case id) with formatted
     dates; ``position`` carries the order."""
-    pos = global_position(classified, [F.col("business_age")], [True], "case_id", cfg.rank_buckets)
+    pos = number_rows(classified, [F.col("business_age").desc_nulls_last(), F.col("case_id")], name="position")
     return pos.select(
         "position", "case_id", "analyst", "customer_key", "customer_name", "plan", "risk", "phase",
         "analyst_replaced", "process", "complement", "state", "city",
@@ -147,14 +121,16 @@ def export_rows(classified: DataFrame, cfg: Config) -> DataFrame:
 
 # Text with a delimiter, quote or line break is quoted, quotes doubled; an empty text is
 # written as "" and a NULL as nothing, so reading back keeps the two apart.
-CSV_WRITE = {"header": "true", "quote": '"', "escape": '"'}
-CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0000"}
+# White space at the ends of a text belongs to it.
+CSV_FORM = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = CSV_FORM | {"multiLine": "true", "nullValue": "\u0000"}
 
 
 def write_export(rows: DataFrame, path: str) -> None:
     """Writes the export as delimited text with a header, files and rows in position order
     (a range-partitioned sort, so the part files follow each other)."""
-    rows.orderBy("position").write.options(**CSV_WRITE).mode("errorifexists").csv(path)
+    rows.orderBy("position").write.options(**CSV_FORM).mode("errorifexists").csv(path)
 
 
 def read_export(spark, path: str) -> DataFrame:

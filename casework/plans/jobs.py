@@ -239,6 +239,12 @@ def case_amounts(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> D
     return refine.case_amounts(i.cases, i.amounts)
 
 
+def member_details(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Kinship, member type, joining and leaving dates of each case's customer."""
+    i = _inputs(spark, data_dir)
+    return refine.member_details(i.cases, i.customers, cfg.unknown_text)
+
+
 def build_worklist(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """The worklist on the given ledger, also published as the temporary view ``worklist``."""
     i = _inputs(spark, data_dir)
@@ -280,6 +286,11 @@ def business_age(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> D
     return cls.business_age(_inputs(spark, data_dir).cases, cfg)
 
 
+def business_calendar(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Every day that the cases span, with holidays and a running count of business days."""
+    return cls.business_calendar(_inputs(spark, data_dir).cases, cfg)
+
+
 def sla_status(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Deadline status of each case and of its current activity."""
     i = _inputs(spark, data_dir)
@@ -404,10 +415,11 @@ def apply_risk(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> Dat
     return storage.write_snapshot(out, storage.new_run_dir(spark, "ledger-risk"))
 
 
-def daily_routing_run(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+def daily_routing_run(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT,
+                      folder: str | None = None) -> DataFrame:
     """Assign, refine and classify on one clock, committing after each stage; the result
-    table of the run."""
-    run = daily_run(_inputs(spark, data_dir), cfg, storage.new_run_dir(spark, "daily"))
+    table of the run. Given the folder of a run that failed, it continues that run."""
+    run = daily_run(_inputs(spark, data_dir), cfg, folder or storage.new_run_dir(spark, "daily"))
     return run.result
 
 
@@ -497,3 +509,21 @@ def business_age_quantiles(spark: SparkSession, data_dir: str, cfg: Config = DEF
 def deadline_breach_model(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Breach probability of each open case, learned from closed cases of the same processes."""
     return model.deadline_breach_model(_inputs(spark, data_dir).cases)
+
+
+def deadline_compliance(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Finished cases per process and month, by whether they met their deadline."""
+    i = _inputs(spark, data_dir)
+    return analytics.deadline_compliance(i.cases, i.processes, cfg)
+
+
+def team_dwell_time(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Duration of closed steps per process and team."""
+    i = _inputs(spark, data_dir)
+    return analytics.team_dwell_time(i.cases, i.activities, i.activity_types, i.teams, i.processes)
+
+
+def ledger_changes(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """What one daily run changes in the ledger."""
+    i = _inputs(spark, data_dir)
+    return analytics.ledger_changes(i.ledger, daily_run(i, cfg, storage.new_run_dir(spark, "daily")).ledger_final)

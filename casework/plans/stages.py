@@ -145,7 +145,7 @@ def _commit(spark, path: str, make) -> DataFrame:
     return storage.write_snapshot(make(), path)
 
 
-def daily_run(inputs: Inputs, cfg: Config, folder: str, n_files: int = 8) -> DailyRun:
+def daily_run(inputs: Inputs, cfg: Config, folder: str, n_files: int | None = None) -> DailyRun:
     """Assign, refine and classify on one clock, committing the ledger after each stage.
 
     ``folder`` holds ``ledger_assign``, ``ledger_refine``, ``ledger_risk`` and the result

@@ -104,9 +104,12 @@ class SnapshotTable:
         return write_snapshot(df, nxt, n_files)
 
 
-def compact(spark: SparkSession, table_path: str, n_files: int = 8) -> DataFrame:
-    """Rewrites the current version of a snapshot table into at most ``n_files`` files as a
-    new version, without changing its rows."""
+def compact(spark: SparkSession, table_path: str, n_files: int | None = None,
+            file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Rewrites the current version of a snapshot table into few files as a new version, without
+    changing its rows: ``n_files``, or as many as make files of about ``file_bytes``."""
     table = SnapshotTable(spark, table_path)
-    src = table.read()
-    return table.replace(src.repartition(n_files), None)
+    if n_files is None:
+        fs, p = _fs(spark, table.current())
+        n_files = -(-fs.getContentSummary(p).getLength() // file_bytes) or 1
+    return table.replace(table.read().repartition(n_files))

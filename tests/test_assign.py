@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casework.config import DEFAULT
-from casework.functions.relational import number_within
+from casework.functions.relational import number_rows
 from casework.functions.text import clean_name, fold_name
 from casework.operators.assign import RoutingFacts, analyst_workload, assign_new_round_robin, reassign_departing
 from casework.operators.cases import open_case_ids
@@ -77,13 +78,15 @@ def test_reassign_deals_departing_cases_and_keeps_assignment_time(spark):
     assert all(v["phase"] == "REASSIGNED" and v["origin"] == "REBALANCE" for v in out.values())
 
 
-def test_number_within_matches_a_plain_window(spark):
-    rows = [(g, i) for g in ("a", "b") for i in range(0, 5000, 7)] + [("c", 3)]
-    df = spark.createDataFrame(rows, "g string, case_id long")
-    got = {(r["g"], r["case_id"]): r["k"] for r in number_within(df, "g", "case_id", 16).collect()}
-    for g in ("a", "b", "c"):
-        ids = sorted(i for gg, i in rows if gg == g)
-        assert [got[(g, i)] for i in ids] == list(range(1, len(ids) + 1))
+def test_numbering_matches_a_plain_window_and_splits_a_large_group(spark):
+    # One far-off id must not squeeze the others into one range.
+    rows = spark.range(20000).select((F.col("id") % 10 == 0).cast("string").alias("g"), F.col("id").alias("case_id"))
+    rows = rows.union(spark.createDataFrame([("false", 10**15)], "g string, case_id long"))
+    got = {(r.g, r.case_id): r.k for r in number_rows(rows, [F.col("case_id")], ["g"]).collect()}
+    want = rows.withColumn("k", F.row_number().over(Window.partitionBy("g").orderBy("case_id")))
+    assert got == {(r.g, r.case_id): r.k for r in want.collect()}
+    ranges = rows.repartitionByRange(8, "g", "case_id").groupBy(F.spark_partition_id()).count()
+    assert ranges.agg(F.max("count")).first()[0] < 5000
 
 
 @pytest.fixture(scope="module")

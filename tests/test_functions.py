@@ -83,8 +83,8 @@ def _brute_business_days(a: dt.date, b: dt.date, holidays: set[dt.date]) -> int:
 
 
 def test_business_days_match_brute_force(spark):
-    holidays = {dt.date.fromisoformat(h) for h in DEFAULT.holidays}
-    base = dt.date(2023, 12, 20)
+    holidays = {h for year in range(2022, 2033) for h in times.national_holidays(year)}
+    base = dt.date(2026, 12, 20)
     pairs = [(base + dt.timedelta(days=i), base + dt.timedelta(days=i + j)) for i in range(0, 500, 7) for j in (-3, 0, 1, 2, 5, 6, 7, 13, 40, 400)]
     df = spark.createDataFrame(pairs, "a date, b date")
     got = df.select("a", "b", times.business_days_between(F.col("a"), F.col("b"), DEFAULT).alias("n")).collect()
@@ -99,3 +99,39 @@ def test_customer_deadline_examples(spark):
                     refine.calendar_shift_deadline(F.col("d"), DEFAULT).alias("s")).collect()
     assert [str(r["t"]) for r in out] == ["2025-03-14", "2025-03-17", "2025-03-18"]
     assert [str(r["s"]) for r in out] == ["2025-03-14", "2025-03-16", "2025-03-18"]
+
+
+def test_movable_holidays_of_any_year(spark):
+    assert {y: str(times.easter(y)) for y in (2000, 2008, 2023, 2027, 2030, 2038, 2049)} == {
+        2000: "2000-04-23", 2008: "2008-03-23", 2023: "2023-04-09", 2027: "2027-03-28", 2030: "2030-04-21",
+        2038: "2038-04-25", 2049: "2049-04-18"}
+    days = {dt.date(2027, 2, 8), dt.date(2027, 2, 9), dt.date(2027, 3, 26), dt.date(2027, 5, 27)}
+    assert days <= set(times.national_holidays(2027))
+    df = spark.createDataFrame([(d,) for d in [*sorted(days), dt.date(2027, 2, 15)]], "d date")
+    assert [r[0] for r in df.select(times.is_holiday("d", DEFAULT)).collect()] == [True] * 4 + [False]
+    extra = DEFAULT.with_(further_holidays=("2027-02-15",))
+    assert all(r[0] for r in df.select(times.is_holiday("d", extra)).collect())
+
+
+def test_long_customer_deadline(spark):
+    df = spark.createDataFrame([(dt.date(2025, 1, 2),)], "d date")
+    got = df.select(refine.business_deadline(F.col("d"), DEFAULT.with_(customer_deadline_days=40))).first()[0]
+    holidays = set(times.national_holidays(2025))
+    assert _brute_business_days(dt.date(2025, 1, 2), got, holidays) == 39 and got.weekday() < 5 and got not in holidays
+
+
+def test_amounts_and_members(spark):
+    # Made-up money texts and members.
+    cases = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "case_id long, customer_key string")
+    amounts = spark.createDataFrame(
+        [(1, "REFUND", "1.234,56"), (1, "REFUND", " 20,00 "), (1, "DISCOUNT", ""), (1, "DISCOUNT_FALLBACK", "5,00"),
+         (2, "REFUND_REFERENCE", "NAO INFORMADO"), (2, "INVOICE", "x")], "case_id long, kind string, value string")
+    rows = {r.case_id: r for r in refine.case_amounts(cases, amounts).collect()}
+    assert (str(rows[1].refund), str(rows[1].discount), str(rows[2].invoice), rows[2].refund_reference) == (
+        "1234.56", "5.00", "0.00", None) and len(rows) == 3
+    members = spark.createDataFrame(
+        [("a", "NAO INFORMADO", "H", "1900-01-01"), ("b", None, None, "2024-05-06")],
+        "customer_key string, kinship string, member_type string, left_at string").withColumns({
+            "left_at": F.col("left_at").cast("timestamp_ntz"), "joined_at": F.lit(None).cast("timestamp_ntz")})
+    got = {r.case_id: (r.kinship, r.left_on) for r in refine.member_details(cases, members).collect()}
+    assert got == {1: ("", None), 2: (None, dt.date(2024, 5, 6)), 3: (None, None)}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casework.config import DEFAULT
 from casework.operators import activity, digests, model, report
+from casework.plans import jobs, streams
 from casework.sources.tables import Inputs
 from casework.streaming import activity_streams as s
 
@@ -35,9 +36,9 @@ def test_current_activity_stream_matches_batch_and_survives_restart(spark, odd_d
     src = tempfile.mkdtemp(prefix="stream-src-")
     _split_with_repeats(spark, i.activities, src)
     work = tempfile.mkdtemp(prefix="stream-run-")
-    s.run_current_activity(spark, src, i.activity_types, i.teams, work, glob="*.parquet", files_per_batch=1)
+    s.run_current_activity(spark, src, i.activity_types, i.teams, work, files_per_batch=1)
     # Second start over the same checkpoint: nothing new, same result.
-    s.run_current_activity(spark, src, i.activity_types, i.teams, work, glob="*.parquet", files_per_batch=1)
+    s.run_current_activity(spark, src, i.activity_types, i.teams, work, files_per_batch=1)
     got = s.current_activity_result(spark, work, i.agents, DEFAULT)
     want = activity.current_activity(i.activities, i.activity_types, i.teams, i.agents, DEFAULT)
     _same(got, want, ["case_id", "type_id", "agent_id", "agent", "team", "started_at", "is_home"])
@@ -48,7 +49,7 @@ def test_contact_digest_stream_matches_batch(spark, odd_dir):
     src = tempfile.mkdtemp(prefix="stream-src-")
     _split_with_repeats(spark, i.contacts, src)
     work = tempfile.mkdtemp(prefix="stream-run-")
-    s.run_contact_digests(spark, src, work, DEFAULT, glob="*.parquet", files_per_batch=2)
+    s.run_contact_digests(spark, src, work, DEFAULT, files_per_batch=2)
     _same(s.contact_digest_result(spark, work), digests.contact_digest(i.contacts, DEFAULT),
           ["customer_key", "summary", "detail"])
 
@@ -58,8 +59,8 @@ def test_overdue_alerts_stream_emits_each_alert_once(spark, odd_dir):
     src = tempfile.mkdtemp(prefix="stream-src-")
     _split_with_repeats(spark, i.activities, src)
     work = tempfile.mkdtemp(prefix="stream-run-")
-    s.run_overdue_alerts(spark, src, i.activity_types, i.teams, work, DEFAULT, glob="*.parquet")
-    s.run_overdue_alerts(spark, src, i.activity_types, i.teams, work, DEFAULT, glob="*.parquet")
+    s.run_overdue_alerts(spark, src, i.activity_types, i.teams, work, DEFAULT)
+    s.run_overdue_alerts(spark, src, i.activity_types, i.teams, work, DEFAULT)
     got = s.overdue_alerts_result(spark, work)
     assert got.count() == got.select(*s.ALERT_KEY).distinct().count()
     home = activity.home_types(i.activity_types, i.teams, None, DEFAULT).select("type_id")
@@ -86,7 +87,7 @@ def test_contact_digest_example(spark):
 
 def test_export_round_trip_keeps_text_and_order(spark, small_dir):
     # Made-up classified rows with multi-line, quoted and empty texts.
-    rows = [(3, "Ana", 4, True, 'line one\nline "two"', "a,b"), (1, None, 9, False, "", "x\n\n\ny"),
+    rows = [(3, "Ana ", 4, True, 'line one\r\nline "two" ', " a,b"), (1, None, 9, False, "", "x\n\n\ny"),
             (2, "Bia", 9, True, None, "plain")]
     df = spark.createDataFrame(rows, "case_id long, analyst string, business_age int, backlog boolean, case_text string, comment string")
     for c, t in [("customer_key", "string"), ("customer_name", "string"), ("plan", "string"), ("risk", "string"),
@@ -111,3 +112,16 @@ def test_breach_model_beats_the_base_rate(spark, mid_dir):
     acc = scored.select(F.avg((F.col("predicted_breach").cast("double") == F.col("label")).cast("double"))).first()[0]
     base = test.select(F.avg("label")).first()[0]
     assert acc >= max(base, 1 - base) - 0.01
+
+
+def test_streams_read_tables_of_many_files(spark, small_dir):
+    i = Inputs(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    for name in ("cases", "activity_types", "teams", "agents", "contacts", "activities"):
+        i.table(name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for data_dir in (folder, small_dir):
+        _same(streams.current_activity_stream(spark, data_dir), jobs.current_activity(spark, small_dir),
+              ["case_id", "type_id", "agent_id", "agent", "team", "started_at", "is_home"])
+        _same(streams.contact_digest_stream(spark, data_dir), jobs.contact_digest(spark, small_dir),
+              ["customer_key", "summary", "detail"])
+    assert streams.overdue_alerts_stream(spark, folder).count() == streams.overdue_alerts_stream(spark, small_dir).count()
