@@ -29,6 +29,8 @@ from casework.sources import storage
 
 #: Sets sharing a signature that are still compared with each other right away.
 SMALL = 8
+#: Ways to choose the set that represents a frequent signature.
+ORDERS = 8
 #: Signatures of a set in one band, when its parts are many. All of them differ between linked
 #: sets with a chance below one in 10^9.
 ENOUGH = 64
@@ -140,8 +142,10 @@ def _thinned(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _candidates(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of sets to compare, and the signatures that more than ``SMALL`` sets share. Each of
-    these pairs its sets with another one of them, so near copies find some close relative."""
-    order = np.lexsort((mix(node.view(np.uint64) + mix(signature.view(np.uint64))), signature))
+    these pairs its sets with one of them, chosen in one of ``ORDERS`` ways, so near copies find some
+    close relative among a few."""
+    way = mix(signature.view(np.uint64) % np.uint64(ORDERS))
+    order = np.lexsort((mix(node.view(np.uint64) + way), signature))
     signature, node = signature[order], node[order]
     fresh = np.ones(len(node), bool)
     fresh[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
