@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,17 +107,20 @@ def _may_link(a: str, b: str, percent: int) -> Column:
         (100 + percent) * apart <= (100 - percent) * (one + two))
 
 
-def _entries(texts: pa.Array, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, set) of every distinct non-empty set in a batch of texts."""
-    sets = {}
-    for text in texts:
-        shingles = shingle_set(text.as_py(), words)
-        if len(shingles):
-            sets.setdefault(set_id(shingles), shingles)
-    found = [signatures(s, percent) for s in sets.values()]
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(found).view(np.int64), np.repeat(np.array(list(sets), np.int64), [len(f) for f in found])
+def _described(batch: pa.RecordBatch, words: int, percent: int) -> pa.RecordBatch:
+    """Size, name, sketch and signatures of the shingle set of each text ``(id, text, key)``. Of
+    equal sets in a batch only the first carries signatures."""
+    sets = [shingle_set(t.as_py(), words) for t in batch.column(1)]
+    nodes = [set_id(s) if len(s) else None for s in sets]
+    first: dict[int | None, int] = {None: -1}
+    for i, node in enumerate(nodes):
+        first.setdefault(node, i)
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
+         pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
+         pa.array([signatures(s, percent).view(np.int64) if first[node] == i else None
+                   for i, (node, s) in enumerate(zip(nodes, sets))], pa.list_(pa.int64()))],
+        names=["id", "key", "n", "node", "sketch", "signatures"])
 
 
 def _places(sorted_keys: np.ndarray) -> np.ndarray:
@@ -178,14 +182,12 @@ def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))],
-                names=["id", "key", "n", "node", "sketch"])
+            yield _described(batch, words, percent)
 
-    sets = storage.write_snapshot(texts.mapInArrow(describe, "id long, key long, n long, node long, sketch array<long>"), f"{folder}/sets")
+    sets = storage.write_snapshot(
+        texts.mapInArrow(describe, "id long, key long, n long, node long, sketch array<long>, signatures array<long>"),
+        f"{folder}/sets")
+    signed = sets.filter("signatures is not null").select("node", "signatures")
     # One row stands for each distinct set; ids may repeat with other texts.
     nodes = storage.write_snapshot(
         sets.filter("node is not null").groupBy("node").agg(F.min(F.struct("id", "key", "n", "sketch")).alias("of")).select(
@@ -194,7 +196,8 @@ def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signature, node = _thinned(*_entries(batch.column(1), words, percent))
+            counts = pc.list_value_length(batch.column(1)).to_numpy()
+            signature, node = _thinned(batch.column(1).flatten().to_numpy(), np.repeat(batch.column(0).to_numpy(), counts))
             bucket = (signature.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
             held, starts = np.unique(bucket[order], return_index=True)
@@ -210,19 +213,14 @@ def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
                          "b": pa.array(pairs[:, 1].tolist() + [None] * len(frequent), pa.int64())})
 
     met = storage.write_snapshot(
-        texts.mapInArrow(deal, "bucket long, entries binary").groupBy("bucket").applyInArrow(meet, "a long, b long"),
+        signed.mapInArrow(deal, "bucket long, entries binary").groupBy("bucket").applyInArrow(meet, "a long, b long"),
         f"{folder}/met")
     links = _verified(texts, nodes, met.filter("b is not null").distinct(), words, percent, f"{folder}/first")
     frequent = met.filter("b is null").select(F.col("a").alias("signature")).distinct()
     labels = connected_components(links, f"{folder}/components")
     if not frequent.isEmpty():
-        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(a) for a in _entries(batch.column(1), words, percent)], names=["signature", "node"])
-
         frequent = storage.write_snapshot(frequent, f"{folder}/frequent")
-        members = texts.mapInArrow(list_entries, "signature long, node long").join(frequent, "signature").distinct()
+        members = signed.select("node", F.explode("signatures").alias("signature")).join(frequent, "signature").distinct()
         members = storage.write_snapshot(
             members.join(labels, "node", "left").select("signature", "node", F.coalesce("label", "node").alias("label")),
             f"{folder}/members")
