@@ -49,7 +49,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     A line is boilerplate when at least ``min_sites`` distinct sites carry it (a NULL site counts
     as one) and it has ``min_words`` words; it stays only where it first occurs, by id and place.
     Rows are never dropped: a text that loses every line becomes empty, NULL stays NULL, and
-    equal rows are treated alike. An input column named ``removed_lines`` is replaced.
+    equal rows are treated alike. A row with a NULL id keeps its lines. An input column named ``removed_lines`` is replaced.
     """
     spark = docs.sparkSession
     folder = storage.new_run_dir(spark, "line-dedup")
@@ -62,10 +62,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     boilerplate = storage.write_snapshot(boilerplate_lines(lines, min_sites, folder), f"{folder}/boilerplate")
     repeated = lines.join(boilerplate, LINE).filter(F.struct(*ROW, "at") != F.col("first"))
     removed = storage.write_snapshot(
-        repeated.groupBy(*ROW).agg(F.collect_set("at").alias("_removed")), f"{folder}/removed")
+        repeated.groupBy(F.col("id").alias("_id"), F.col("key").alias("_text")).agg(F.collect_set("at").alias("_removed")),
+        f"{folder}/removed")
     kept = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.array_contains("_removed", at))
     marked = docs.withColumn("_key", key).join(
-        removed, (F.col(id_col) == removed.id) & (F.col("_key") == removed.key), "left")
+        removed, (F.col(id_col) == F.col("_id")) & (F.col("_key") == F.col("_text")), "left")
     return marked.withColumns({
         text_col: F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
         "removed_lines": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),

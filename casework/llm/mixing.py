@@ -111,9 +111,10 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_
     taken = inside.withColumn("middle", F.col("before") + running - F.col("size") / 2).filter("middle <= rest")
     last = taken.groupBy("_source").agg(F.max(F.struct("_key", "id")).alias("last"))
     plan = goals.join(edge.select("_source", "edge"), "_source", "left").join(last, "_source", "left")
-    plan = storage.write_snapshot(plan.select("_source", "source_size", "target", "epochs", "edge", "last"), f"{folder}/plan")
+    plan = storage.write_snapshot(plan.select(
+        "_source", "source_size", "target", *[F.col(c).alias(f"_{c}") for c in ("epochs", "edge", "last")]), f"{folder}/plan")
 
-    sampled = F.coalesce((F.col("_range") < F.col("edge")) | (F.struct(F.col("_key"), F.col(id_col).alias("id")) <= F.col("last")),
-                         F.col("_range") < F.col("edge"), F.lit(False))
+    sampled = F.coalesce((F.col("_range") < F.col("_edge")) | (F.struct(F.col("_key"), F.col(id_col).alias("id")) <= F.col("_last")),
+                         F.col("_range") < F.col("_edge"), F.lit(False))
     return sized.join(plan, "_source").withColumn(
-        "times", F.col("epochs") + sampled.cast("long")).select(*keep, *added)
+        "times", F.col("_epochs") + sampled.cast("long")).select(*keep, *added)

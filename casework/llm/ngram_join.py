@@ -172,8 +172,9 @@ def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
 
     Two texts link when 100 * |intersection| >= ``percent`` * |union| of their distinct shingles
     of ``words`` words. Texts without words (NULL and empty ones too) have no shingles and stay
-    alone; rows with equal texts, repeated rows included, share a component. Other input columns
-    are not read.
+    alone; rows with equal texts, repeated rows included, share a component. A row with a NULL id
+    links like any other but names no component, unless all rows of its component lack one. Other
+    input columns are not read.
     """
     spark = docs.sparkSession
     folder = storage.new_run_dir(spark, "ngram-join")
@@ -190,7 +191,7 @@ def link_texts(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id"
     signed = sets.filter("signatures is not null").select("node", "signatures")
     # One row stands for each distinct set; ids may repeat with other texts.
     nodes = storage.write_snapshot(
-        sets.filter("node is not null").groupBy("node").agg(F.min(F.struct("id", "key", "n", "sketch")).alias("of")).select(
+        sets.filter("node is not null").groupBy("node").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key", "n", "sketch")).alias("of")).select(
             "node", "of.*"), f"{folder}/nodes")
     buckets = max(1, sets.count() // BUCKET_DOCS)
 
@@ -248,8 +249,9 @@ def _verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int,
             sketches.alias("p"), F.col("a") == F.col("p.node")).filter(_may_link("p", "q", percent)).select("a", "b"),
         f"{folder}/pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    firsts = nodes.join(wanted, "node").select("node", F.col("id").alias("first"), F.col("key").alias("text_key"))
     held = storage.write_snapshot(
-        texts.join(nodes.join(wanted, "node").select("node", "id", "key"), ["id", "key"]).select("node", "text"),
+        texts.join(firsts, F.col("id").eqNullSafe(F.col("first")) & (F.col("key") == F.col("text_key"))).select("node", "text"),
         f"{folder}/texts")
     left = held.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = held.select(F.col("node").alias("b"), F.col("text").alias("text_b"))

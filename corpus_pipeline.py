@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to token ids, in five stages.
 
 Each stage is a function of ``(spark, docs, data_dir)``; its result is written as Parquet and read
-again as the next stage's documents.
+again as the next stage's documents. Stages pass on the columns of ``DOCUMENT`` and drop others.
+Empty and NULL texts stay until the mix, which samples them like any other text.
 """
 
 from __future__ import annotations
@@ -30,9 +31,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares 80 percent of its five-word shingles."""
-    firsts = ngram_join.link_texts(docs, words=5, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*DOCUMENT)
+    """Keeps the first document of each group that shares 80 percent of its five-word shingles.
+
+    Rows with one id count as one document; rows without an id can't be told apart and stay.
+    """
+    linked = ngram_join.link_texts(docs, words=5, percent=80)
+    firsts = linked.filter("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("first")).distinct()
+    return docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").select(*DOCUMENT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
