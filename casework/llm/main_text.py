@@ -2,7 +2,8 @@
 
 Paragraphs give points for length and commas to the containers above them, discounted by the
 share of link text. The best container is kept together with its siblings that read like text;
-page furniture (menus, adverts, comments, ...) is taken out beforehand by tag and class.
+page furniture (menus, adverts, comments, ...) is taken out beforehand by tag and class. A class
+alone never takes out an element that holds the article or most of the text.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ FURNITURE = frozenset(
     "comments disqus respond replies sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer "
     "header masthead topbar toolbar share sharing social related recommended widget pagination pager search "
     "login complementary contentinfo".split())
+#: Whole names of what readers add to a page; it can be longer than the page's own text.
+DISCUSSION = frozenset(
+    "comment comments comment-list commentlist comments-area comments-section disqus_thread respond replies".split())
 #: Names that an article's own heading may carry.
 OWN_HEADING = frozenset({"header"})
 ARTICLE = frozenset({"article", "main"})
@@ -43,14 +47,23 @@ CLOSES = {
 SHIELDS_P = frozenset("article aside body button div section td th table li dd blockquote main".split())
 #: Siblings of the best container with a smaller share of link text than this are kept.
 MAX_LINK_SHARE = 0.5
+#: An element with a larger share of the text outside links holds most of it; a long advert on a
+#: short page has less.
+MOST = 2 / 3
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "in_article", "score", "chars", "links", "kept")
+    __slots__ = ("tag", "parent", "dropped", "in_article", "scope", "named", "discussion", "prose", "articles", "clear",
+                 "score", "chars", "links", "kept")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool, in_article: bool):
         self.tag, self.parent, self.dropped, self.in_article = tag, parent, dropped, in_article
-        self.score, self.chars, self.links, self.kept = 0.0, 0, 0, False
+        #: The closest article or wrapper, itself included, or else the root.
+        self.scope = self
+        self.named = self.discussion = self.kept = False
+        #: Characters outside links, article elements, and those of them outside named elements.
+        self.prose = self.articles = self.clear = 0
+        self.score, self.chars, self.links = 0.0, 0, 0
 
 
 class _Tree(HTMLParser):
@@ -60,21 +73,33 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("", None, False, False)
         self.nodes = [self.root]
-        self.blocks: list[tuple[_Node, str, int]] = []
-        self.pieces: list[str] = []
-        self.owner = self.root
-        self.anchors = self.link_chars = 0
+        #: Each block is a list of its pieces: the element, its text and whether that is in a link.
+        self.found: list[list[tuple[_Node, str, bool]]] = []
+        self.pieces: list[tuple[_Node, str, bool]] = []
+        self.anchors = 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        if text:
-            self.blocks.append((self.owner, text, self.link_chars))
-        self.pieces, self.link_chars = [], 0
+        if self.pieces:
+            self.found.append(self.pieces)
+            self.pieces = []
+
+    def blocks(self) -> list[tuple[_Node, str, int]]:
+        """The blocks outside dropped elements: element, text and characters in links."""
+        blocks = []
+        for pieces in self.found:
+            pieces = [p for p in pieces if not p[0].dropped]
+            text = " ".join("".join([p[1] for p in pieces]).split())
+            if text:
+                owner = pieces[0][0]
+                while owner.tag in INLINE:
+                    owner = owner.parent
+                blocks.append((owner, text, sum(len(p[1].strip()) for p in pieces if p[2])))
+        return blocks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             if tag == "br":
-                self.pieces.append(" ")
+                self.pieces.append((self.at, " ", False))
             elif tag not in VOID and (tag == "a" or attrs):
                 self.open(tag, attrs)
             return
@@ -87,14 +112,14 @@ class _Tree(HTMLParser):
 
     def open(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         up = self.at
-        dropped = up.dropped or tag in DROPPED
-        if not dropped and tag == "header":
-            dropped = not up.in_article
+        dropped = up.dropped or tag in DROPPED or (tag == "header" and not up.in_article)
+        self.at = node = _Node(tag, up, dropped, up.in_article or tag in ARTICLE)
         if not dropped and attrs and tag not in ARTICLE and tag not in ("html", "body"):
-            names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z0-9]+", v.lower())}
-            dropped = bool(names & (FURNITURE - OWN_HEADING if up.in_article else FURNITURE)) or any(
-                k == "hidden" for k, _ in attrs)
-        self.at = _Node(tag, up, dropped, up.in_article or tag in ARTICLE)
+            names = {n for k, v in attrs if v and k in ("class", "id", "role") for n in v.lower().split()}
+            words = {w for n in names for w in re.split(r"[^a-z0-9]+", n)}
+            node.named = bool(words & (FURNITURE - OWN_HEADING if up.in_article else FURNITURE))
+            node.discussion = bool(names & DISCUSSION)
+            node.dropped = any(k == "hidden" for k, _ in attrs)
         self.nodes.append(self.at)
         self.anchors += tag == "a"
 
@@ -126,19 +151,52 @@ class _Tree(HTMLParser):
             self.leave(node)
 
     def handle_data(self, data: str) -> None:
-        if self.at.dropped:
-            return
-        if not self.pieces:
-            self.owner = self.at
-            while self.owner.tag in INLINE:
-                self.owner = self.owner.parent
-        self.pieces.append(data)
-        if self.anchors:
-            self.link_chars += len(data.strip())
+        if not self.at.dropped:
+            self.pieces.append((self.at, data, self.anchors > 0))
+
+
+def _wraps_text(node: _Node, scope: _Node) -> bool:
+    """Whether an element named like furniture holds an article or most of the text of ``scope``."""
+    alone = scope.clear == (scope.tag in ARTICLE)  # no other article stands outside named elements
+    most = node.prose > MOST * scope.prose
+    if node.discussion:
+        return False
+    return most and alone or node.articles > 0 and (most or alone or not node.parent.in_article)
+
+
+def _drop_furniture(tree: _Tree) -> None:
+    """Drops the elements that are named like furniture, with all they hold.
+
+    A name can also tell what a wrapper has inside ("has-sidebar"). So an element stays for the
+    tree score to judge when it holds an article or most of the text outside links. Discussions
+    go even if they are longer than the text. Where nothing would be left, names don't count.
+    """
+    for pieces in tree.found:
+        for node, data, linked in pieces:
+            if not linked:
+                node.prose += len(data.strip())
+    for node in reversed(tree.nodes[1:]):
+        if node.tag in ARTICLE and node.prose and not node.dropped:
+            node.articles, node.clear = node.articles + 1, node.clear + 1
+        if not node.discussion:
+            node.parent.prose += node.prose
+            node.parent.articles += node.articles
+            node.parent.clear += 0 if node.named else node.clear
+    dropped = []
+    for node in tree.nodes[1:]:
+        up = node.parent
+        if not node.dropped and (up.dropped or node.named and not _wraps_text(node, up.scope)):
+            node.dropped = True
+            dropped.append(node)
+        elif not node.named and node.tag not in ARTICLE:
+            node.scope = up.scope
+    if dropped and not any(data.strip() and not node.dropped for pieces in tree.found for node, data, _ in pieces):
+        for node in dropped:
+            node.dropped = False
 
 
-def _best_container(tree: _Tree) -> _Node:
-    for owner, text, links in tree.blocks:
+def _best_container(tree: _Tree, blocks: list[tuple[_Node, str, int]]) -> _Node:
+    for owner, text, links in blocks:
         owner.chars += len(text)
         owner.links += links
         points = 1 + text.count(",") + min(len(text) / 100, 3)
@@ -169,15 +227,17 @@ def extract_main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     tree.end_block()
-    if not tree.blocks:
+    _drop_furniture(tree)
+    blocks = tree.blocks()
+    if not blocks:
         return ""
-    best = _best_container(tree)
+    best = _best_container(tree, blocks)
     best.kept = True
     for node in tree.nodes:
         if node.parent is not None and (node.parent.kept or (
                 node.parent is best.parent and best.tag not in ARTICLE and node.links < MAX_LINK_SHARE * node.chars)):
             node.kept = True
-    return "\n".join(text for owner, text, _ in tree.blocks if owner.kept)
+    return "\n".join(text for owner, text, _ in blocks if owner.kept)
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -85,6 +85,21 @@ def test_main_text(spark):
     assert len(rows) == 6 and all(r.n_chars == len(r.text) for r in rows)
 
 
+PROSE = "A made-up sentence, long enough to count, that stands for the text of a page."
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article><p>{0}</p></article><div class="sidebar"><p>Side text.</p></div></div>',
+    '<div id="page-with-menu"><div class="menu">Menu</div><div><p>{0}</p></div></div><div class="related"><p>More.</p></div>',
+    '<main><div class="has-sidebar"><article><p>{0}</p></article><div class="related"><article>More.</article></div></div></main>',
+    '<span class="with-banner"><div><p>{0} <i class="share">Share</i></p></div></span>',
+    '<div class="no-sidebar"><p>{0}</p></div><div class="comments"><article><p>{0} {0} No, never.</p></article></div>',
+    '<article><p>{0}</p></article><div class="sidebar"><p>{0} {0} About us.</p></div>',
+])
+def test_names_of_wrappers_do_not_drop_the_text(page):
+    assert main_text.extract_main_text(f"<body>{page.format(PROSE)}</body>") == PROSE
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [UrlRule("net", "/", BLOCK), UrlRule("example.net", "/en/", ALLOW), UrlRule("org", "/fr/", ALLOW)]
     automaton, rng = RuleAutomaton(rules), random.Random(3)
