@@ -1,8 +1,9 @@
 """Main text of web pages by tree scoring.
 
-Paragraphs give points for length and commas to the containers above them, discounted by the
-share of link text. The best container is kept together with its siblings that read like text;
-page furniture (menus, adverts, comments, ...) is taken out beforehand by tag and class. A class
+Paragraphs give points for length and commas to all containers above them, discounted by the
+share of link text. The best container is kept together with everything beside it and beside the
+containers around it that reads like text, so sections stay however deep they are wrapped; page
+furniture (menus, adverts, comments, ...) is taken out beforehand by tag and class. A class
 alone never takes out an element that holds the article or most of the text.
 """
 
@@ -45,7 +46,7 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 SHIELDS_P = frozenset("article aside body button div section td th table li dd blockquote main".split())
-#: Siblings of the best container with a smaller share of link text than this are kept.
+#: Parts of the page beside the best container with a smaller share of link text than this are kept.
 MAX_LINK_SHARE = 0.5
 #: An element with a larger share of the text outside links holds most of it; a long advert on a
 #: short page has less.
@@ -203,11 +204,9 @@ def _best_container(tree: _Tree, blocks: list[tuple[_Node, str, int]]) -> _Node:
         node = owner
         while node.tag in PARAGRAPHS and node.parent is not None:
             node = node.parent
-        for share in (1, 2, 4):
-            node.score += points / share
-            if (node := node.parent) is None:
-                break
+        node.score += points
     for node in reversed(tree.nodes[1:]):
+        node.parent.score += node.score / 2
         node.parent.chars += node.chars
         node.parent.links += node.links
     best = max(tree.nodes, key=lambda n: n.score * (1 - n.links / n.chars) if n.chars else -1.0)
@@ -233,11 +232,16 @@ def extract_main_text(html: str | None) -> str:
         return ""
     best = _best_container(tree, blocks)
     best.kept = True
-    for node in tree.nodes:
-        if node.parent is not None and (node.parent.kept or (
-                node.parent is best.parent and best.tag not in ARTICLE and node.links < MAX_LINK_SHARE * node.chars)):
+    around, node = set(), best.parent
+    while node is not None and best.tag not in ARTICLE:
+        around.add(node)
+        node = node.parent
+    for node in tree.nodes[1:]:
+        if node.parent.kept or (
+                node.parent in around and node not in around and node.links < MAX_LINK_SHARE * node.chars):
             node.kept = True
-    return "\n".join(text for owner, text, _ in blocks if owner.kept)
+    return "\n".join(text for owner, text, links in blocks
+                     if owner.kept or (owner in around and links < MAX_LINK_SHARE * len(text)))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -100,6 +100,17 @@ def test_names_of_wrappers_do_not_drop_the_text(page):
     assert main_text.extract_main_text(f"<body>{page.format(PROSE)}</body>") == PROSE
 
 
+@pytest.mark.parametrize("wraps", [0, 1, 2, 5])
+def test_all_sections_stay_however_deep_they_are_wrapped(wraps):
+    texts = [f"Section {i}. {PROSE * (1 + 5 * (i == 1))}" for i in range(4)]
+    sections = [f"{'<div>' * wraps}<p>{t}</p>{'</div>' * wraps}" for t in texts]
+    links = "<div><div>" + "".join(f"<a href=x>Page {i}</a> " for i in range(9)) + "</div></div>"
+    page = f"<body>{links}<div id=content>{sections[0]}{sections[1]}Between.{sections[2]}{links}{sections[3]}</div></body>"
+    got = main_text.extract_main_text(page).split("\n")
+    assert [t for t in got if "Page" not in t] == [*texts[:2], "Between.", *texts[2:]]
+    assert "Page" not in got[0]
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [UrlRule("net", "/", BLOCK), UrlRule("example.net", "/en/", ALLOW), UrlRule("org", "/fr/", ALLOW)]
     automaton, rng = RuleAutomaton(rules), random.Random(3)
