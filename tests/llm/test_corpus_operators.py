@@ -49,6 +49,15 @@ def test_lines_of_many_sites_stay_only_once(spark):
     assert all(r.removed_lines == 0 for r in line_dedup.remove_boilerplate(docs, min_sites=5).collect())
 
 
+def test_lines_of_few_words_are_counted_too(spark):
+    notices = ["Privacy Policy", "未经许可不得转载本站的任何内容", "สงวนลิขสิทธิ์ตามกฎหมาย"]
+    texts = ["\n".join([f"own{i}", "", *notices, "Read more", *["Oh."] * (i < 5)]) for i in range(6)]
+    rows = line_dedup.remove_boilerplate(documents(spark, texts, [f"s{i}" for i in range(6)])).collect()
+    got = {r.doc_id: (r.text, r.removed_lines) for r in rows}
+    # "Oh." is short and on five sites only.
+    assert got == {0: (texts[0], 0), 5: ("own5\n", 4)} | {i: (f"own{i}\n\nOh.", 4) for i in range(1, 5)}
+
+
 # ---- vectors ----
 
 def test_top_k_matches_brute_force(spark):
