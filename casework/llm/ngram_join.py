@@ -129,11 +129,21 @@ def _places(sorted_keys: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(sorted_keys)), 0))
 
 
+def _distinct(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of signature and set, by signature. The sets of a signature come in one of
+    ``ORDERS`` orders."""
+    way = mix(signature.view(np.uint64) % np.uint64(ORDERS))
+    order = np.lexsort((mix(node.view(np.uint64) + way), signature))
+    signature, node = signature[order], node[order]
+    fresh = np.ones(len(node), bool)
+    fresh[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
+    return signature[fresh], node[fresh]
+
+
 def _thinned(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keeps ``SMALL`` + 1 sets of a signature, enough to show that it is frequent. The others get
+    """Keeps ``SMALL`` + 1 distinct sets of a signature, enough to show that it is frequent. The others get
     a signature of their own together with the first, so they are still compared with it."""
-    order = np.argsort(signature)
-    signature, node = signature[order], node[order]
+    signature, node = _distinct(signature, node)
     start = _places(signature)
     hidden = np.arange(len(start)) - start > SMALL
     if not hidden.any():
@@ -148,12 +158,7 @@ def _candidates(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np
     """Pairs of sets to compare, and the signatures that more than ``SMALL`` sets share. Each of
     these pairs its sets with one of them, chosen in one of ``ORDERS`` ways, so near copies find some
     close relative among a few."""
-    way = mix(signature.view(np.uint64) % np.uint64(ORDERS))
-    order = np.lexsort((mix(node.view(np.uint64) + way), signature))
-    signature, node = signature[order], node[order]
-    fresh = np.ones(len(node), bool)
-    fresh[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
-    signature, node = signature[fresh], node[fresh]
+    signature, node = _distinct(signature, node)
     start = _places(signature)
     size = np.bincount(start, minlength=len(start))[start] if len(start) else start
     index = np.arange(len(start))

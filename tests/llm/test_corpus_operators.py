@@ -172,6 +172,12 @@ def test_similar_texts_match_brute_force(spark, size, percent):
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), root(r.doc_id)) for r in rows)
 
 
+def test_copies_of_a_set_do_not_hide_others():
+    signature, node = np.full(14, 5), np.array([1] * 12 + [2, 3])
+    pairs, frequent = ngram_join._candidates(*ngram_join._thinned(signature, node))
+    assert pairs.tolist() == [[1, 2], [1, 3], [2, 3]] and not len(frequent)
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(5)
     text, other = words(rng, 300), words(rng, 300)
