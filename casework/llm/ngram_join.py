@@ -8,8 +8,9 @@ are compared.
 
 The join works on distinct shingle sets, so exact copies never meet as pairs. Signatures travel
 as packed arrays. A signature shared by more than ``SMALL`` sets links them to one of them first;
-afterwards only its members in different components are compared in full. No link is lost, and
-the pairs of a large group of near copies are never listed.
+afterwards only its members in different components are compared in full, so the pairs of a large
+group of near copies are never listed. No link is lost for k up to 30; larger sets emit only some
+of their signatures and may, very rarely, share none.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from casework.sources import storage
 SMALL = 8
 #: Ways to choose the set that represents a frequent signature.
 ORDERS = 8
-#: Signatures of a set in one band, when its parts are many. All of them differ between linked
-#: sets with a chance below one in 10^9.
+#: Signatures of a set in one band, when its parts are many. It is very rare that all of them differ
+#: between linked sets.
 ENOUGH = 64
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 16
@@ -66,9 +67,10 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if k == 0:
             continue  # linked sets of this size are equal
         # Few parts may leave one empty in many sets; subsets of parts keep signatures telling. Of
-        # many parts about a third stay equal in linked sets, so ENOUGH of them always hold one.
+        # many parts about a third stay equal in linked sets, so ENOUGH of them always hold one. In
+        # between, two parts stay equal: one with several shingles tells alone, others in pairs.
         width = 3 if k <= 5 else 2 if k <= 12 else 1
-        parts = k + width
+        parts = k + (2 if 12 < k <= 30 else width)
         part = (mix(shingles + np.uint64(number)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         order = np.argsort(part)
         held, starts, counts = np.unique(part[order], return_index=True, return_counts=True)
@@ -77,6 +79,11 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if width == 1:
             chosen = held[counts >= (2 if k <= 30 else 3)][:ENOUGH]
             content = sums[chosen]
+            few = np.setdiff1d(np.arange(parts, dtype=np.uint64), chosen) if k <= 30 else chosen[:0]
+            if len(few) > 1:
+                one, two = few[subsets(len(few), 2)].T
+                chosen = np.concatenate([chosen, (one + np.uint64(1)) * np.uint64(parts) + two])
+                content = np.concatenate([content, mix(mix(sums[one]) + sums[two])])
         else:
             groups = subsets(parts, width)
             chosen, content = np.arange(len(groups), dtype=np.uint64), np.zeros(len(groups), np.uint64)

@@ -172,6 +172,24 @@ def test_similar_texts_match_brute_force(spark, size, percent):
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), root(r.doc_id)) for r in rows)
 
 
+@pytest.mark.parametrize("more", [1, 2])
+def test_linked_sets_share_a_signature_when_every_large_part_differs(more):
+    # All shingles lie in a few of k + more parts, and each of these parts has one change.
+    rng, size, changes = np.random.default_rng(7), 90, 14
+    band, *tops = ngram_join.band_of(size, 85)
+    pool = rng.integers(0, 2**63, 2_000_000).astype(np.uint64)
+    cells = []
+    for number, top in zip((band, band + 1), tops):
+        parts = 30 * top // 185 + more
+        cells.append((ngram_join.mix(pool + np.uint64(number)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32))
+    of = [pool[(cells[0] == i) & (cells[1] == i)] for i in range(changes)]
+    shared = np.concatenate([x[2:8] for x in of])[:size - changes // 2]
+    one = np.concatenate([shared, [x[0] for x in of[::2]]])
+    two = np.concatenate([shared, [x[0] for x in of[1::2]]])
+    assert 100 * len(shared) >= 85 * (len(shared) + changes)
+    assert len(np.intersect1d(ngram_join.signatures(np.sort(one), 85), ngram_join.signatures(np.sort(two), 85)))
+
+
 def test_copies_of_a_set_do_not_hide_others():
     signature, node = np.full(14, 5), np.array([1] * 12 + [2, 3])
     pairs, frequent = ngram_join._candidates(*ngram_join._thinned(signature, node))
