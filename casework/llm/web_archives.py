@@ -164,8 +164,10 @@ def warc_record(min_payload: int, capture: int | None, uri: str, ip: str, date:
         head |= {
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
             "WARC-Refers-To": record_id(of_capture, of_uri, of_date), "WARC-Refers-To-Target-URI": of_uri,
-            "WARC-Refers-To-Date": of_date, "Refers-To-Capture": str(of_capture),
+            "WARC-Refers-To-Date": of_date,
         }
+        if of_capture is not None:
+            head["Refers-To-Capture"] = str(of_capture)
     head |= {"Content-Type": "application/http;msgtype=response", "Content-Length": str(len(block))}
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()) + "\r\n").encode() + block
 
