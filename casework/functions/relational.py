@@ -36,8 +36,10 @@ def micros(c: Column) -> Column:
     return F.unix_micros(c.cast("timestamp"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), name: str = "k") -> DataFrame:
-    """1-based position of each row by ``order``, within its ``group`` if one is named.
+def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), name: str = "k",
+                kind: str = "int") -> DataFrame:
+    """1-based position of each row by ``order``, within its ``group`` if one is named, as a number
+    of type ``kind``.
 
     A plain window would send a whole queue to one task. Spark instead cuts the rows into ranges
     of about equal size by sampling them, a count per range gives each range its offset, and rows
@@ -52,7 +54,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inside = Window.partitionBy(*group, "_range").orderBy(*order)
     return placed.join(offsets, [*group, "_range"]).withColumn(
-        name, (F.row_number().over(inside) + F.col("_before")).cast("int")).drop("_range", "_before")
+        name, (F.row_number().over(inside) + F.col("_before")).cast(kind)).drop("_range", "_before")
 
 
 def slot_of(k: Column, n: Column) -> Column:
