@@ -11,14 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import byte_bpe, line_dedup, main_text, mixing, ngram_join, toxicity, url_rules, vector_search
+from casework.llm import (
+    byte_bpe, importance, line_dedup, main_text, mixing, ngram_join, quality, toxicity, url_rules, vector_search)
 from casework.llm.url_rules import ALLOW, BLOCK, UrlRule
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Vectors whose id is divisible by this are queries.
 QUERY_STEP = 50
 NEAREST = 5
-HELD_OUT_FOLDS = 5
+#: Folds of the labelled documents, and the one that no model may learn from.
+TOXICITY_FOLDS, QUALITY_FOLDS = (5, 0), (3, 1)
 #: Components are scaled by this and rounded down before scoring.
 VECTOR_SCALE = 256.0
 URL_RULES = (
@@ -84,9 +86,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
 
 
-def held_out(id_col: str = "doc_id") -> Column:
-    """Rows whose labels no model may learn from: a fifth, by a checksum of the id."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % HELD_OUT_FOLDS == 0
+def held_out(folds: tuple[int, int] = TOXICITY_FOLDS, id_col: str = "doc_id") -> Column:
+    """Rows whose labels no model may learn from: one fold, by a checksum of the id."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds[0] == folds[1]
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -98,3 +100,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return toxicity.score(docs, toxicity_model(spark, data_dir)).select(
         "doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model that has not seen the held-out labels."""
+    docs, unseen = table(spark, data_dir, "documents").select("doc_id", "text"), held_out(QUALITY_FOLDS)
+    model = quality.fit(docs, table(spark, data_dir, "labels").filter(~unseen))
+    return quality.score(docs, model).select("doc_id", unseen.alias("held_out"), "score", "predicted")
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the rank of the five percent drawn."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = importance.weigh(docs, table(spark, data_dir, "benchmark")).drop("text")
+    return importance.draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
