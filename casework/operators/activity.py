@@ -145,8 +145,8 @@ def history_rows(activities, agents, roster_now, cfg: Config) -> DataFrame:
 
 
 def handler_history(activities, agents, roster_now, ledger, cfg: Config) -> DataFrame:
-    """Per case with history: the last handler (closed steps by latest end first, open steps
-    last, then start, type and agent descending), whether that step is open, the handler's
+    """Per case with history: the last handler (closed steps by latest end, then open steps,
+    then steps without an end; ties by start, type and agent descending), whether that step is open, the handler's
     latest close on the case, and the latest close by the ledger assignee (folded match).
 
     Two grouped passes: per (case, agent), then per case, so hot cases and agents are
@@ -157,8 +157,8 @@ def handler_history(activities, agents, roster_now, ledger, cfg: Config) -> Data
     h = h.join(assignee, "case_id", "left").withColumn("_mine", F.col("_fk") == F.col("_ak"))
     closed_end = F.when(F.col("is_closed"), F.col("ended_at"))
     order = F.struct(
-        F.col("is_closed").alias("c"), closed_end.alias("e"), F.col("started_at").alias("s"),
-        F.col("type_id").alias("t"), F.col("agent_id").alias("a"), F.col("is_open_step").alias("o"),
+        F.col("is_closed").alias("c"), closed_end.alias("e"), F.col("is_open_step").alias("o"),
+        F.col("started_at").alias("s"), F.col("type_id").alias("t"), F.col("agent_id").alias("a"),
     )
     per_agent = h.groupBy("case_id", "agent_id", "agent").agg(
         F.max(order).alias("_best"),

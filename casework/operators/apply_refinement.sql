@@ -1,57 +1,5 @@
 -- The ledger with each worklist case's revised phase, and the specialist override where it applies.
-WITH hol(h) AS (VALUES
-    (DATE '2024-01-01'),
-    (DATE '2024-02-12'),
-    (DATE '2024-02-13'),
-    (DATE '2024-03-29'),
-    (DATE '2024-04-21'),
-    (DATE '2024-05-01'),
-    (DATE '2024-05-30'),
-    (DATE '2024-09-07'),
-    (DATE '2024-10-12'),
-    (DATE '2024-11-02'),
-    (DATE '2024-11-15'),
-    (DATE '2024-11-20'),
-    (DATE '2024-12-25'),
-    (DATE '2025-01-01'),
-    (DATE '2025-03-03'),
-    (DATE '2025-03-04'),
-    (DATE '2025-04-18'),
-    (DATE '2025-04-21'),
-    (DATE '2025-05-01'),
-    (DATE '2025-06-19'),
-    (DATE '2025-09-07'),
-    (DATE '2025-10-12'),
-    (DATE '2025-11-02'),
-    (DATE '2025-11-15'),
-    (DATE '2025-11-20'),
-    (DATE '2025-12-25'),
-    (DATE '2026-01-01'),
-    (DATE '2026-02-16'),
-    (DATE '2026-02-17'),
-    (DATE '2026-04-03'),
-    (DATE '2026-04-21'),
-    (DATE '2026-05-01'),
-    (DATE '2026-06-04'),
-    (DATE '2026-09-07'),
-    (DATE '2026-10-12'),
-    (DATE '2026-11-02'),
-    (DATE '2026-11-15'),
-    (DATE '2026-11-20'),
-    (DATE '2026-12-25'),
-    (DATE '2027-01-01'),
-    (DATE '2027-02-15'),
-    (DATE '2027-02-16'),
-    (DATE '2027-04-02'),
-    (DATE '2027-04-21'),
-    (DATE '2027-05-01'),
-    (DATE '2027-05-27'),
-    (DATE '2027-09-07'),
-    (DATE '2027-10-12'),
-    (DATE '2027-11-02'),
-    (DATE '2027-11-15'),
-    (DATE '2027-11-20'),
-    (DATE '2027-12-25')),
+WITH hol(h) AS ({national_holidays}),
 r AS (SELECT * FROM roster WHERE loaded_at = (SELECT max(loaded_at) FROM roster)),
 o AS (SELECT case_id FROM cases WHERE CASE WHEN CAST(ended_at AS DATE) = DATE '1900-01-01' AND CAST(cancelled_at AS DATE) = DATE '1900-01-01' THEN TRUE WHEN (ended_at IS NOT NULL AND CAST(ended_at AS DATE) <> DATE '1900-01-01') OR (cancelled_at IS NOT NULL AND CAST(cancelled_at AS DATE) <> DATE '1900-01-01') THEN FALSE ELSE NULL END),
 wa AS (

@@ -224,19 +224,21 @@ def comment_text(phase: Column, handler: Column, handler_open: Column, handler_c
     return F.concat_ws("\n\n", sentence, F.concat(contacts, F.coalesce(history, F.lit(""))))
 
 
-def risk_level(plan: Column, contact_detail: Column, history_detail: Column, process: Column, cfg: Config) -> Column:
-    """Risk level: premium plan word, litigation word in the digests, or more than one digest
-    line starting with the first word of the case's process; else NULL."""
-    details = F.concat_ws("\n", contact_detail, history_detail)
-    litigation = F.upper(details).contains(cfg.litigation_word)
-    word = F.lower(first_token(process))
-    lines = F.filter(F.split(details, "\n"), lambda ln: ln != "")
-    repeats = F.size(F.filter(lines, lambda ln: F.lower(first_token(ln)) == word))
-    return (
-        F.when(F.coalesce(has_whole_word(plan, cfg.premium_plan_words), F.lit(False)), "PREMIUM")
-        .when(F.coalesce(litigation, F.lit(False)), "LITIGATION")
-        .when((word != "") & (repeats > 1), "REPEAT")
-    )
+def risk_level(worklist: DataFrame, contact_marks: DataFrame, history_marks: DataFrame, cfg: Config) -> DataFrame:
+    """Risk level per worklist case: premium plan word, a label of the customer's CRM requests or
+    cases that mentions litigation, or more than one of these labels beginning with the first word
+    of the case's process; else NULL. ``contact_marks`` and ``history_marks`` are counts per label word
+    (see ``label_marks``), so a customer with very many items costs no more than others."""
+    w = worklist.select("case_id", "plan", "customer_key", strip_zeros("customer_key").alias("customer"),
+                        F.lower(first_token("process")).alias("word"))
+    j = w.join(contact_marks.withColumnsRenamed({"litigation": "_l1", "lines": "_n1"}), "customer_key", "left").join(
+        history_marks.withColumnsRenamed({"litigation": "_l2", "lines": "_n2"}), "customer", "left")
+    repeats = sum(F.coalesce(F.try_element_at(n, F.col("word")), F.lit(0)) for n in (F.col("_n1"), F.col("_n2")))
+    return j.select(
+        "case_id",
+        F.when(F.coalesce(has_whole_word("plan", cfg.premium_plan_words), F.lit(False)), "PREMIUM")
+        .when(F.coalesce("_l1", F.lit(False)) | F.coalesce("_l2", F.lit(False)), "LITIGATION")
+        .when((F.col("word") != "") & (repeats > 1), "REPEAT").alias("risk"))
 
 
 def attach_digests(wide: DataFrame, contacts_digest: DataFrame, history_digest: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.config import Config
-from casework.functions.text import pad_key, strip_zeros, title_label
+from casework.functions.text import first_token, pad_key, strip_zeros, title_label
 from casework.functions.times import is_sentinel
 from casework.operators.cases import customer_of_case
 from casework.sources.tables import dim
 
+#: Between the lines of a CRM digest.
+CONTACT_LINES = "\n\n"
 
-def _digest(items: DataFrame, key: str, line_sep: str) -> DataFrame:
+
+def digest(items: DataFrame, key: str, line_sep: str) -> DataFrame:
     """``items``: (key, label, item text, starred). Returns (key, summary, detail)."""
     per_item = items.groupBy(key, "label", "item").agg(F.max("starred").alias("starred"))
     shown = F.when(F.col("starred"), F.concat(F.lit("*"), F.col("item"))).otherwise(F.col("item"))
@@ -52,35 +55,57 @@ def contact_reason_labels(contacts: DataFrame, cfg: Config) -> DataFrame:
     )
 
 
-def contact_digest(contacts: DataFrame, cfg: Config, only_keys: DataFrame | None = None) -> DataFrame:
-    """Per raw customer key: 'Label x n' summary and 'Label - ids' detail of CRM requests,
-    lines separated by a blank line; a request is starred when both its close and SLA-exit
-    times are the sentinel. ``only_keys`` limits the work to those customers."""
+def contact_items(contacts: DataFrame, cfg: Config, only_keys: DataFrame | None = None) -> DataFrame:
+    """CRM requests as digest items: customer_key, label, item and whether it is starred."""
     c = contacts.filter(F.col("customer_key").isNotNull() & F.col("reason").isNotNull())
     if only_keys is not None:
         c = c.join(only_keys.select("customer_key").distinct(), "customer_key", "left_semi")
     starred = F.coalesce(is_sentinel("closed_at") & is_sentinel("sla_exit_at"), F.lit(False))
-    items = c.select(
+    return c.select(
         "customer_key", reason_label("reason", cfg).alias("label"),
         F.col("request_id").cast("string").alias("item"), starred.alias("starred"),
     )
-    return _digest(items, "customer_key", "\n\n")
 
 
-def case_history_digest(cases: DataFrame, processes: DataFrame, cfg: Config,
-                        only_customers: DataFrame | None = None) -> DataFrame:
-    """Per customer (key without leading zeros): digests of their non-cancelled cases by
-    header process label, open cases starred, lines separated by one newline. Cases whose
-    process has no name give no line."""
+def contact_digest(contacts: DataFrame, cfg: Config, only_keys: DataFrame | None = None) -> DataFrame:
+    """Per raw customer key: 'Label x n' summary and 'Label - ids' detail of CRM requests,
+    lines separated by a blank line; a request is starred when both its close and SLA-exit
+    times are the sentinel. ``only_keys`` limits the work to those customers."""
+    return digest(contact_items(contacts, cfg, only_keys), "customer_key", CONTACT_LINES)
+
+
+def case_items(cases: DataFrame, processes: DataFrame, cfg: Config,
+               only_customers: DataFrame | None = None) -> DataFrame:
+    """Non-cancelled cases as digest items: customer (key without leading zeros), label, item and
+    whether it is starred. Cases whose process has no name give none."""
     c = customer_of_case(cases)
     if only_customers is not None:
         c = c.join(only_customers.select("customer").distinct(), "customer", "left_semi")
     names = dim(processes.select("process_id", reason_label("process", cfg).alias("label")))
-    items = c.join(names, "process_id").filter(F.col("label").isNotNull()).select(
+    return c.join(names, "process_id").filter(F.col("label").isNotNull()).select(
         "customer", "label", F.col("case_id").cast("string").alias("item"),
         F.coalesce(is_sentinel("ended_at"), F.lit(False)).alias("starred"),
     )
-    return _digest(items, "customer", "\n")
+
+
+def case_history_digest(cases: DataFrame, processes: DataFrame, cfg: Config,
+                        only_customers: DataFrame | None = None) -> DataFrame:
+    """Per customer (key without leading zeros): digests of their non-cancelled cases by
+    header process label, open cases starred, lines separated by one newline."""
+    return digest(case_items(cases, processes, cfg, only_customers), "customer", "\n")
+
+
+def label_marks(items: DataFrame, key: str, cfg: Config) -> DataFrame:
+    """What the labels of a customer's digest tell about risk, without listing any item: whether
+    one mentions litigation, and how many lines begin with each word (lower-cased)."""
+    lines = items.select(key, "label").distinct().select(
+        key, F.upper("label").contains(cfg.litigation_word).alias("litigation"),
+        F.explode(F.split("label", "\n")).alias("line"))
+    words = lines.groupBy(key, F.lower(first_token("line")).alias("word")).agg(
+        F.max("litigation").alias("litigation"), F.count(F.lit(1)).alias("n"))
+    return words.groupBy(key).agg(
+        F.max("litigation").alias("litigation"),
+        F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("lines"))
 
 
 def customer_key_match(cases: DataFrame, customers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ h AS (
 top AS (
   SELECT * FROM (
     SELECT case_id, agent_id, agent, open_step,
-           row_number() OVER (PARTITION BY case_id ORDER BY closed DESC, CASE WHEN closed THEN ended_at END DESC NULLS LAST,
+           row_number() OVER (PARTITION BY case_id ORDER BY closed DESC, CASE WHEN closed THEN ended_at END DESC NULLS LAST, ended_at IS NULL,
                               started_at DESC NULLS LAST, type_id DESC NULLS LAST, agent_id DESC NULLS LAST) AS rn
     FROM h
   ) WHERE rn = 1

@@ -75,13 +75,14 @@ AUDIENCES = (("REGULATOR", ("REGULATOR",)), ("OMBUDSMAN_OTHER", ("OMBUDSMAN", "O
 
 def recipients(with_family: DataFrame, directory: DataFrame) -> DataFrame:
     """Who gets the report, per audience: distinct non-blank assignees (clean name) with
-    their mail address from ``directory`` (analyst_key, email), NULL when missing."""
+    their mail address from ``directory`` (analyst, email): the smallest one that isn't blank, or NULL."""
     a = with_family.filter(not_blank("analyst")).select("family", clean_name("analyst").alias("analyst_key"))
     rows = None
     for audience, fams in AUDIENCES:
         part = a.filter(F.col("family").isin(*fams)).select(F.lit(audience).alias("audience"), "analyst_key")
         rows = part if rows is None else rows.unionByName(part)
-    addr = directory.groupBy("analyst_key").agg(F.min("email").alias("email"))
+    addr = directory.filter(not_blank("email")).groupBy(clean_name("analyst").alias("analyst_key")).agg(
+        F.min("email").alias("email"))
     return rows.distinct().join(dim(addr), "analyst_key", "left").select("audience", "analyst_key", "email")
 
 

@@ -1,8 +1,8 @@
-"""The assignment stage as a sequence of committed ledger snapshots.
+"""The assignment stage as a log of committed changes.
 
-Each pass reads the ledger the previous pass left. With a store folder, every pass commits
-its ledger as a snapshot before the next pass starts; a restarted run finds the committed
-passes and skips them, so it finishes to the same ledger.
+Each pass reads the ledger as the earlier passes left it and writes only the rows that it inserts
+or changes. The ledger itself is written once, at the end. A restarted run finds the changes of the
+passes already committed and goes on from there, so it finishes to the same ledger.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.config import Config
-from casework.functions.relational import insert_missing, require_unique, update_matched
+from casework.functions.relational import require_unique, update_matched
 from casework.operators.assign import (
     RoutingFacts,
     as_ledger_rows,
@@ -28,24 +28,24 @@ PASSES = (1, 2, 3, 4)
 CHANGED = "_changed"
 
 
-def _run_pass(k: int, facts: RoutingFacts, ledger: DataFrame, cfg: Config) -> tuple[DataFrame, DataFrame]:
-    """Applies pass ``k`` to ``ledger``; returns the new ledger with a ``_changed`` flag and
-    the pass's cached source rows (to release once the new ledger is written)."""
-    if k in (1, 2, 3):
-        eligible = eligible_cases(facts, ledger)
-        if k == 1:
-            delta = assign_returning(facts, eligible, cfg)
-        elif k == 2:
-            delta = assign_current_holder(facts, eligible, cfg)
-        else:
-            delta = assign_new_round_robin(facts, eligible, ledger.drop(CHANGED), cfg)
-        delta = as_ledger_rows(delta).persist()
-        require_unique(delta, "case_id", f"pass {k}")
-        return insert_missing(ledger, delta.withColumn(CHANGED, F.lit(True)), "case_id"), delta
-    moved = reassign_departing(facts, ledger.drop(CHANGED), cfg).persist()
-    require_unique(moved, "case_id", "pass 4")
-    cols = ["analyst", "phase", "origin", "reason", "updated_at", CHANGED]
-    return update_matched(ledger, moved.withColumn(CHANGED, F.lit(True)), "case_id", cols), moved
+def changes_of_pass(k: int, facts: RoutingFacts, ledger: DataFrame, cfg: Config) -> DataFrame:
+    """The ledger rows that pass ``k`` inserts or, for the last one, changes."""
+    if k == 4:
+        moved = reassign_departing(facts, ledger, cfg)
+        return update_matched(ledger.join(moved.select("case_id"), "case_id", "left_semi"), moved, "case_id",
+                              ["analyst", "phase", "origin", "reason", "updated_at"])
+    eligible = eligible_cases(facts, ledger)  # none of them has a ledger row
+    if k == 1:
+        return as_ledger_rows(assign_returning(facts, eligible, cfg))
+    if k == 2:
+        return as_ledger_rows(assign_current_holder(facts, eligible, cfg))
+    return as_ledger_rows(assign_new_round_robin(facts, eligible, ledger, cfg))
+
+
+def with_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """``ledger`` with the rows of ``changes`` in place of those of the same cases."""
+    kept = ledger.join(changes.select("case_id"), "case_id", "left_anti")
+    return kept.unionByName(changes.withColumn(CHANGED, F.lit(True)))
 
 
 def assign_ledger(inputs: Inputs, cfg: Config, ledger: DataFrame | None = None,
@@ -53,25 +53,23 @@ def assign_ledger(inputs: Inputs, cfg: Config, ledger: DataFrame | None = None,
     """Runs the given passes in order over ``ledger`` (default: the input ledger).
 
     Returns the new ledger with a boolean ``_changed`` column marking rows this run inserted
-    or updated. Each pass's ledger is committed under ``store/pass<k>`` (a fresh folder under
-    the work folder by default), which cuts the plan between passes; passes already
-    committed there are skipped.
+    or updated. Each pass commits its changes under ``store/pass<k>`` (a fresh folder under
+    the work folder by default); passes already committed there are skipped.
     """
-    spark = inputs.spark
-    store = store or storage.new_run_dir(spark, "assign")
+    store = store or storage.new_run_dir(inputs.spark, "assign")
     facts = RoutingFacts.derive(inputs, cfg, f"{store}/facts").materialize(f"{store}/facts")
     base = ledger if ledger is not None else inputs.ledger
     flag = F.col(CHANGED) if CHANGED in base.columns else F.lit(False).alias(CHANGED)
-    cur = base.select(*LEDGER_COLUMNS, flag)
+    current = base.select(*LEDGER_COLUMNS, flag)
     for k in passes:
         path = f"{store}/pass{k}"
-        if storage.committed(spark, path):
-            cur = spark.read.parquet(path)
-            continue
-        nxt, source = _run_pass(k, facts, cur, cfg)
-        cur = storage.write_snapshot(nxt, path)
-        source.unpersist()
-    return cur
+        if not storage.committed(inputs.spark, path):
+            changes = changes_of_pass(k, facts, current.drop(CHANGED), cfg).select(*LEDGER_COLUMNS).persist()
+            require_unique(changes, "case_id", f"pass {k}")
+            storage.write_snapshot(changes, path)
+            changes.unpersist()
+        current = with_changes(current, inputs.spark.read.parquet(path))
+    return storage.materialize(current, f"{store}/ledger-after-{passes[-1]}")
 
 
 def public_ledger(ledger: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.config import DEFAULT, Config
-from casework.functions.text import strip_zeros
 from casework.operators import activity as act
 from casework.operators import analytics, cases as case_ops, classify as cls, digests, model, quality, refine, report
 from casework.operators import roster as roster_ops
@@ -27,7 +26,14 @@ from casework.operators.assign import (
     reassign_departing as pass_reassign,
 )
 from casework.plans.assign_stage import CHANGED, assign_ledger, public_ledger
-from casework.plans.stages import build_worklist as worklist_of, classified_table, classify, daily_run, refine_ledger
+from casework.plans.stages import (
+    build_worklist as worklist_of,
+    classified_table,
+    classify,
+    daily_run,
+    refine_ledger,
+    worklist_risk,
+)
 from casework.sources import storage
 from casework.sources.tables import LEDGER_COLUMNS, Inputs
 
@@ -371,22 +377,10 @@ def hide_departing(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
     return c.visible.select("case_id", "analyst")
 
 
-def _risk_frame(i: Inputs, cfg: Config) -> DataFrame:
-    wide = worklist_of(i, i.ledger, cfg)
-    keys = wide.select("customer_key").filter(F.col("customer_key").isNotNull())
-    cdig = digests.contact_digest(i.contacts, cfg, only_keys=keys)
-    hdig = digests.case_history_digest(i.cases, i.processes, cfg,
-                                       only_customers=keys.select(strip_zeros("customer_key").alias("customer")))
-    return cls.attach_digests(wide, cdig, hdig)
-
-
 def risk_profile(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Risk level per worklist case."""
-    j = _risk_frame(_inputs(spark, data_dir), cfg)
-    return j.select(
-        "case_id",
-        cls.risk_level(F.col("plan"), F.col("contact_detail"), F.col("history_detail"), F.col("process"), cfg).alias("risk"),
-    )
+    i = _inputs(spark, data_dir)
+    return worklist_risk(i, worklist_of(i, i.ledger, cfg), cfg)
 
 
 def case_comment(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -465,10 +459,10 @@ def sla_totals(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> Dat
     return report.sla_totals(classified_table(c))
 
 
-def recipients_for(spark: SparkSession, data_dir: str, directory: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Report recipients per audience resolved through ``directory``."""
-    _, f = _with_family(spark, data_dir, cfg)
-    return report.recipients(f, directory)
+def recipients(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Report recipients per audience with their addresses from the mail directory."""
+    i, f = _with_family(spark, data_dir, cfg)
+    return report.recipients(f, i.directory)
 
 
 def report_export(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -480,15 +474,14 @@ def report_export(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
     return report.read_export(spark, f"{folder}/export")
 
 
-def report_notification_for(spark: SparkSession, data_dir: str, directory: DataFrame,
-                            cfg: Config = DEFAULT) -> DataFrame:
+def report_notification(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Whole report stage: export file, scorecard, totals and recipients in one row."""
     i, f = _with_family(spark, data_dir, cfg)
     folder = storage.new_run_dir(spark, "report")
     f = storage.materialize(f, f"{folder}/classified")
     path = f"{folder}/export"
     report.write_export(report.export_rows(f.drop("family"), cfg), path)
-    return report.notification(path, report.sla_scorecard(f, cfg), report.sla_totals(f), report.recipients(f, directory))
+    return report.notification(path, report.sla_scorecard(f, cfg), report.sla_totals(f), report.recipients(f, i.directory))
 
 
 # ---- other summaries ----------------------------------------------------------------------

@@ -29,7 +29,7 @@ from casework.operators.classify import (
     risk_level,
     shared_cases,
 )
-from casework.operators.digests import case_history_digest, contact_digest
+from casework.operators.digests import case_history_digest, case_items, contact_digest, contact_items, label_marks
 from casework.operators.refine import apply_refinement, worklist_frame
 from casework.operators.roster import latest_roster, roster_status
 from casework.plans.assign_stage import assign_ledger, public_ledger
@@ -49,6 +49,19 @@ def refine_ledger(inputs: Inputs, ledger: DataFrame, cfg: Config) -> DataFrame:
     return apply_refinement(ledger, wide, roster_now, cfg)
 
 
+def worklist_risk(inputs: Inputs, wide: DataFrame, cfg: Config) -> DataFrame:
+    """Risk level of each worklist case, from the labels of its customer's requests and cases."""
+    keys = wide.select("customer_key").filter(F.col("customer_key").isNotNull())
+    customers = keys.select(strip_zeros("customer_key").alias("customer"))
+    return risk_level(
+        wide, label_marks(contact_items(inputs.contacts, cfg, keys), "customer_key", cfg),
+        label_marks(case_items(inputs.cases, inputs.processes, cfg, customers), "customer", cfg), cfg)
+
+
+#: What the rules of the stage read of a workflow step.
+STEP_FACTS = ("case_id", "type_id", "agent_id", "description", "started_at", "ended_at")
+
+
 @dataclass
 class Classification:
     """The classify stage's parts, kept so that queries can pick the part they report."""
@@ -73,10 +86,11 @@ def classify(inputs: Inputs, ledger: DataFrame, cfg: Config, folder: str | None
     folder = folder or storage.new_run_dir(inputs.spark, "classify")
     roster_now = storage.materialize(latest_roster(inputs.roster), f"{folder}/roster_now")
     wide = storage.materialize(worklist_frame(inputs, ledger, roster_now, cfg), f"{folder}/worklist")
-    ids = wide.select("case_id")
-    acts = inputs.activities.join(ids, "case_id", "left_semi")
+    # The steps of worklist cases and the history they make are each derived once, for all rules.
+    acts = storage.materialize(
+        inputs.activities.join(wide.select("case_id"), "case_id", "left_semi").select(*STEP_FACTS), f"{folder}/steps")
     status = roster_status(roster_now)
-    history = handler_history(acts, inputs.agents, roster_now, ledger, cfg)
+    history = storage.materialize(handler_history(acts, inputs.agents, roster_now, ledger, cfg), f"{folder}/history")
     shared = shared_cases(wide, history, roster_now)
     phases = final_phase(wide, history, shared, status)
     visible = hide_departing(wide, status, cfg)
@@ -84,26 +98,27 @@ def classify(inputs: Inputs, ledger: DataFrame, cfg: Config, folder: str | None
     location = case_location(cases_v, inputs.processes, inputs.form_values, acts, cfg)
     age = business_age(cases_v, cfg)
     breach = breach_owner(cases_v, acts, inputs.activity_types, inputs.teams, inputs.processes, cfg)
-    keys = visible.select("customer_key").filter(F.col("customer_key").isNotNull())
-    cdig = contact_digest(inputs.contacts, cfg, only_keys=keys)
+    # The placeholder stands for many customers, so their requests and cases tell nothing about a case.
+    known = visible.select("customer_key").filter(F.col("customer_key") != cfg.unknown_text)
+    cdig = contact_digest(inputs.contacts, cfg, only_keys=known)
     hdig = case_history_digest(inputs.cases, inputs.processes, cfg,
-                               only_customers=keys.select(strip_zeros("customer_key").alias("customer")))
+                               only_customers=known.select(strip_zeros("customer_key").alias("customer")))
     j = (
         attach_digests(visible, cdig, hdig)
-        .drop("phase")
+        .drop("phase", "risk")
         .join(phases, "case_id", "left")
         .join(history.select("case_id", "last_handler", "handler_open", "last_handler_close", "assignee_last_close"),
               "case_id", "left")
         .join(location, "case_id", "left")
         .join(age, "case_id", "left")
         .join(breach, "case_id", "left")
+        .join(worklist_risk(inputs, visible, cfg), "case_id", "left")
     )
     case_sla = deadline_status(F.col("case_deadline_at"), cfg)
     out_of_scope_home = F.when(case_sla == "OVERDUE", F.lit("YES"))
     classified = j.select(
         "case_id", "analyst", "customer_key", "customer_name", "plan",
-        risk_level(F.col("plan"), F.col("contact_detail"), F.col("history_detail"), F.col("process"), cfg).alias("risk"),
-        "phase", "analyst_replaced", "process", "complement", "state", "city",
+        "risk", "phase", "analyst_replaced", "process", "complement", "state", "city",
         F.to_date("case_started_at").alias("case_started_date"), "case_deadline_at",
         F.col("started_at").alias("activity_started_at"), F.col("due_at").alias("activity_due_at"),
         case_sla.alias("case_sla"),

@@ -60,6 +60,7 @@ SCHEMAS: dict[str, T.StructType] = {
 OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     "amounts": _schema(("case_id", LONG), ("kind", STR), ("value", STR)),
     "links": _schema(("case_id", LONG), ("linked_key", STR)),
+    "directory": _schema(("analyst", STR), ("email", STR)),
 }
 
 # Dimensions stay small whatever the data volume (a fixed number of processes, teams, step

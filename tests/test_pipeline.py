@@ -3,6 +3,7 @@ percentile accuracy; the hiding switch."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casework.config import DEFAULT
 from casework.operators import analytics, report
+from casework.operators.activity import handler_history
 from casework.plans.stages import StageFailed, classified_table, classify, daily_run
 from casework.sources import storage
 from casework.functions.times import business_days_between, today
@@ -91,3 +93,15 @@ def test_schema_errors_name_the_column(spark, small_dir):
     bad = spark.createDataFrame([(1,)], "case_id int")
     with pytest.raises(SchemaError, match="case_id"):
         check_schema(bad, "cases", SCHEMAS["cases"])
+
+
+def test_open_steps_come_before_steps_without_an_end(spark):
+    start = dt.datetime(2025, 3, 1, 9, 0)
+    later, opened = start + dt.timedelta(days=1), dt.datetime(1900, 1, 1)
+    steps = [(1, 5, 11, "WORK", start, None, opened), (1, 6, 12, "WORK", later, None, None),
+             (2, 5, 11, "WORK", start, None, None), (2, 6, 12, "WORK", later, None, None)]
+    activities = spark.createDataFrame([(*s, None, None) for s in steps], SCHEMAS["activities"])
+    agents = spark.createDataFrame([(11, "Ana"), (12, "Bia")], SCHEMAS["agents"])
+    roster = spark.createDataFrame([("G", "ANA", "ACTIVE", None), ("G", "BIA", "ACTIVE", None)], SCHEMAS["roster"])
+    rows = handler_history(activities, agents, roster, spark.createDataFrame([], SCHEMAS["ledger"]), DEFAULT).collect()
+    assert {r.case_id: (r.last_handler, r.handler_open) for r in rows} == {1: ("Ana", True), 2: ("Bia", False)}

@@ -44,12 +44,21 @@ def test_current_activity_stream_matches_batch_and_survives_restart(spark, odd_d
     _same(got, want, ["case_id", "type_id", "agent_id", "agent", "team", "started_at", "is_home"])
 
 
-def test_contact_digest_stream_matches_batch(spark, odd_dir):
+def test_contact_digest_stream_matches_batch_after_a_restart(spark, odd_dir):
     i = Inputs(spark, odd_dir)
     src = tempfile.mkdtemp(prefix="stream-src-")
-    _split_with_repeats(spark, i.contacts, src)
+    early, late = i.contacts.filter("request_id % 3 > 0"), i.contacts.filter("request_id % 3 = 0")
+    _split_with_repeats(spark, early, f"{src}/early")
     work = tempfile.mkdtemp(prefix="stream-run-")
     s.run_contact_digests(spark, src, work, DEFAULT, files_per_batch=2)
+    _same(s.contact_digest_result(spark, work), digests.contact_digest(early, DEFAULT), ["customer_key", "summary", "detail"])
+    # Later rows of few customers: the batch writes those customers' digests only.
+    late.filter("customer_key LIKE '%7'").write.parquet(f"{src}/late")
+    s.run_contact_digests(spark, src, work, DEFAULT)
+    last = spark.read.parquet(f"{work}/digests").groupBy("batch").count().orderBy(F.desc("batch")).first()
+    assert last["count"] == late.filter("customer_key LIKE '%7' AND reason IS NOT NULL").select("customer_key").distinct().count()
+    late.filter("customer_key IS NULL OR customer_key NOT LIKE '%7'").write.parquet(f"{src}/last")
+    s.run_contact_digests(spark, src, work, DEFAULT)
     _same(s.contact_digest_result(spark, work), digests.contact_digest(i.contacts, DEFAULT),
           ["customer_key", "summary", "detail"])
 
