@@ -10,6 +10,7 @@ alone never takes out an element that holds the article or most of the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,9 +22,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split())
+#: What a page's head may hold; anything else begins the body, whether the head is closed or not.
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 #: Elements that never hold main text.
 DROPPED = frozenset(
-    "script style head title nav footer aside form button select textarea noscript template iframe object svg "
+    "script style head title nav footer aside button select textarea noscript template iframe object svg "
     "canvas audio video menu dialog input".split())
 #: Words of class, id and role names that mark page furniture.
 FURNITURE = frozenset(
@@ -32,9 +35,11 @@ FURNITURE = frozenset(
     "comments disqus respond replies sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer "
     "header masthead topbar toolbar share sharing social related recommended widget pagination pager search "
     "login complementary contentinfo".split())
-#: Whole names of what readers add to a page; it can be longer than the page's own text.
-DISCUSSION = frozenset(
-    "comment comments comment-list commentlist comments-area comments-section disqus_thread respond replies".split())
+#: Whole names of what readers add to a page; it can be longer than the page's own text. A name such as
+#: "no-comments" tells about a wrapper instead.
+DISCUSSION = re.compile(
+    r"(?!(?:has|no|with|without|show|hide)[-_])(?:[a-z0-9]+[-_])*comments?(?:[-_]?(?:area|block|box|list|section|thread|wrap|wrapper))?"
+    r"|disqus_thread|respond|replies")
 #: Names that an article's own heading may carry.
 OWN_HEADING = frozenset({"header"})
 ARTICLE = frozenset({"article", "main"})
@@ -51,6 +56,11 @@ MAX_LINK_SHARE = 0.5
 #: An element with a larger share of the text outside links holds most of it; a long advert on a
 #: short page has less.
 MOST = 2 / 3
+#: Characters outside links that a form without an article has at least when it wraps a page.
+FORM_TEXT = 60
+CELLS = frozenset({"td", "th"})
+#: Begins a tag, a comment or a declaration.
+MARKUP = re.compile("<[a-zA-Z/!?]")
 
 
 class _Node:
@@ -77,7 +87,8 @@ class _Tree(HTMLParser):
         #: Each block is a list of its pieces: the element, its text and whether that is in a link.
         self.found: list[list[tuple[_Node, str, bool]]] = []
         self.pieces: list[tuple[_Node, str, bool]] = []
-        self.anchors = 0
+        #: How many elements of each tag are open.
+        self.depth: Counter[str] = Counter()
 
     def end_block(self) -> None:
         if self.pieces:
@@ -98,6 +109,8 @@ class _Tree(HTMLParser):
         return blocks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.depth["head"] and tag not in HEAD_CONTENT:
+            self.handle_endtag("head")
         if tag in INLINE:
             if tag == "br":
                 self.pieces.append((self.at, " ", False))
@@ -115,17 +128,18 @@ class _Tree(HTMLParser):
         up = self.at
         dropped = up.dropped or tag in DROPPED or (tag == "header" and not up.in_article)
         self.at = node = _Node(tag, up, dropped, up.in_article or tag in ARTICLE)
+        node.named = tag == "form" and not dropped  # some sites wrap the whole page in one
         if not dropped and attrs and tag not in ARTICLE and tag not in ("html", "body"):
             names = {n for k, v in attrs if v and k in ("class", "id", "role") for n in v.lower().split()}
             words = {w for n in names for w in re.split(r"[^a-z0-9]+", n)}
-            node.named = bool(words & (FURNITURE - OWN_HEADING if up.in_article else FURNITURE))
-            node.discussion = bool(names & DISCUSSION)
+            node.named |= bool(words & (FURNITURE - OWN_HEADING if up.in_article else FURNITURE))
+            node.discussion = any(map(DISCUSSION.fullmatch, names))
             node.dropped = any(k == "hidden" for k, _ in attrs)
         self.nodes.append(self.at)
-        self.anchors += tag == "a"
+        self.depth[tag] += 1
 
     def close_open(self, tags: set[str], shields: set[str] | frozenset[str]) -> None:
-        node = self.at
+        node = self.at if any(self.depth[t] for t in tags) else self.root
         while node is not self.root and node.tag not in tags:
             if node.tag in shields:
                 return
@@ -134,16 +148,14 @@ class _Tree(HTMLParser):
             self.leave(node)
 
     def leave(self, node: _Node) -> None:
-        while self.at is not node:
-            self.anchors -= self.at.tag == "a"
+        while self.at is not node.parent:
+            self.depth[self.at.tag] -= 1
             self.at = self.at.parent
-        self.anchors -= node.tag == "a"
-        self.at = node.parent
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        node = self.at
+        node = self.at if self.depth[tag] else self.root
         while node is not self.root and node.tag != tag:
             if tag in INLINE and node.tag not in INLINE:
                 return
@@ -152,15 +164,17 @@ class _Tree(HTMLParser):
             self.leave(node)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.at.dropped:
-            self.pieces.append((self.at, data, self.anchors > 0))
+            self.pieces.append((self.at, data, self.depth["a"] > 0))
 
 
 def _wraps_text(node: _Node, scope: _Node) -> bool:
     """Whether an element named like furniture holds an article or most of the text of ``scope``."""
     alone = scope.clear == (scope.tag in ARTICLE)  # no other article stands outside named elements
     most = node.prose > MOST * scope.prose
-    if node.discussion:
+    if node.discussion or node.tag == "form" and not node.articles and node.prose < FORM_TEXT:
         return False
     return most and alone or node.articles > 0 and (most or alone or not node.parent.in_article)
 
@@ -193,7 +207,7 @@ def _drop_furniture(tree: _Tree) -> None:
             node.scope = up.scope
     if dropped and not any(data.strip() and not node.dropped for pieces in tree.found for node, data, _ in pieces):
         for node in dropped:
-            node.dropped = False
+            node.dropped = node.tag == "form" or node.parent.dropped
 
 
 def _best_container(tree: _Tree, blocks: list[tuple[_Node, str, int]]) -> _Node:
@@ -223,7 +237,7 @@ def extract_main_text(html: str | None) -> str:
     """Main text of a page: blocks in page order joined by a newline, white space inside a
     block as single spaces, character references decoded. Empty for NULL or text-free pages."""
     tree = _Tree()
-    tree.feed(html or "")
+    tree.feed(_without_cut_tag(html or ""))
     tree.close()
     tree.end_block()
     _drop_furniture(tree)
@@ -236,14 +250,31 @@ def extract_main_text(html: str | None) -> str:
     while node is not None and best.tag not in ARTICLE:
         around.add(node)
         node = node.parent
+    layouts = {_table_of(n) for n in tree.nodes if n.tag in CELLS and n.prose > MOST * tree.root.prose}
     for node in tree.nodes[1:]:
-        if node.parent.kept or (
-                node.parent in around and node not in around and node.links < MAX_LINK_SHARE * node.chars):
-            node.kept = True
+        reads_like_text = node.links < MAX_LINK_SHARE * node.chars
+        if node.parent.kept:
+            # In a table that lays out the page, a cell of links is a menu.
+            node.kept = reads_like_text or node.tag not in CELLS or _table_of(node) not in layouts
+        elif node.parent in around and node not in around or best.tag in ARTICLE and node.tag in ARTICLE and node.parent is best.parent:
+            node.kept |= reads_like_text  # articles side by side belong together
     return "\n".join(text for owner, text, links in blocks
                      if owner.kept or (owner in around and links < MAX_LINK_SHARE * len(text)))
 
 
+def _without_cut_tag(html: str) -> str:
+    """The page up to a tag that never ends."""
+    end = html.rfind(">") + 1
+    cut = MARKUP.search(html, end)
+    return html[:cut.start()] if cut else html
+
+
+def _table_of(node: _Node) -> _Node:
+    while node.tag != "table" and node.parent is not None:
+        node = node.parent
+    return node
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, url, ``text`` and its number of code points ``n_chars``.
 

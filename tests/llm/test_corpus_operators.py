@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -104,11 +105,36 @@ PROSE = "A made-up sentence, long enough to count, that stands for the text of a
     '<span class="with-banner"><div><p>{0} <i class="share">Share</i></p></div></span>',
     '<div class="no-sidebar"><p>{0}</p></div><div class="comments"><article><p>{0} {0} No, never.</p></article></div>',
     '<article><p>{0}</p></article><div class="sidebar"><p>{0} {0} About us.</p></div>',
+    '<form id="page"><nav>Menu</nav><div><article><p>{0}</p></article></div><input></form>',
+    '<form id="page"><div><p>{0}</p></div><button>Send</button></form>',
+    '<div><p>{0}</p></div><div class="reader-comments"><p>{0} {0} {0} Made-up reply.</p></div>',
+    '<div class="no-comments"><p>{0}</p></div><form><p>Write to us</p></form>',
+    '<table><tr><td><a href="1">Home</a> <a href="2">News</a> <a href="3">About</a></td><td><p>{0}</p></td></tr></table>',
 ])
 def test_names_of_wrappers_do_not_drop_the_text(page):
     assert main_text.extract_main_text(f"<body>{page.format(PROSE)}</body>") == PROSE
 
 
+def test_main_text_of_unclosed_heads_and_several_articles():
+    extract = main_text.extract_main_text
+    assert extract(f"<html><head><title>T</title><meta name=a><body><p>{PROSE}</p></body>") == PROSE
+    assert extract(f"<head><title>T</title><p>{PROSE}</p>") == PROSE
+    assert extract(f"<body><article><p>{PROSE}</p></article><article><p>{PROSE} 2</p></article></body>") == f"{PROSE}\n{PROSE} 2"
+    assert extract("<body><form>Name <input></form></body>") == ""
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='", "<!--", "</a ", "<div></x>", "<li><b>", "<p>"])
+def test_main_text_of_long_broken_markup(piece):
+    start = time.monotonic()
+    assert main_text.extract_main_text(f"<p>{PROSE}</p>" + piece * (500_000 // len(piece))) == PROSE
+    assert time.monotonic() - start < 30
+
+
+def test_pages_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.main_text(pages).count() == 0 == url_rules.judge_urls(pages, [UrlRule("net", "/", BLOCK)]).count()
+
+
 @pytest.mark.parametrize("wraps", [0, 1, 2, 5])
 def test_all_sections_stay_however_deep_they_are_wrapped(wraps):
     texts = [f"Section {i}. {PROSE * (1 + 5 * (i == 1))}" for i in range(4)]
