@@ -33,8 +33,8 @@ from casework.sources import storage
 SMALL = 8
 #: Ways to choose the set that represents a frequent signature.
 ORDERS = 8
-#: Signatures of a set in one band, when its parts are many. It is very rare that all of them differ
-#: between linked sets.
+#: Signatures of a set in one band, when its parts are many. Differences fall into parts at random and spare
+#: more than a third of them, so the chance that all of these differ is below one in 10^12.
 ENOUGH = 64
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 16
@@ -263,7 +263,8 @@ def _verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int,
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     firsts = nodes.join(wanted, "node").select("node", F.col("id").alias("first"), F.col("key").alias("text_key"))
     held = storage.write_snapshot(
-        texts.join(firsts, F.col("id").eqNullSafe(F.col("first")) & (F.col("key") == F.col("text_key"))).select("node", "text"),
+        texts.join(firsts, F.col("id").eqNullSafe(F.col("first")) & (F.col("key") == F.col("text_key"))).select(
+            "node", "text").dropDuplicates(["node"]),  # repeated rows would meet as pairs
         f"{folder}/texts")
     left = held.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = held.select(F.col("node").alias("b"), F.col("text").alias("text_b"))

@@ -237,6 +237,25 @@ def test_fingerprints_follow_edits(spark):
     assert same[0] != same[1]
 
 
+def test_large_linked_sets_share_signatures():
+    rng = np.random.default_rng(9)
+    for size in rng.integers(200, 3000, 1500):
+        union = rng.integers(0, 2**63, size, np.uint64)
+        apart = rng.permutation(size)[:size * 15 // 100]  # as different as linked sets can be
+        cut = rng.integers(0, len(apart) + 1)
+        one, two = (np.delete(union, part) for part in (apart[:cut], apart[cut:]))
+        assert len(np.intersect1d(ngram_join.signatures(one, 85), ngram_join.signatures(two, 85))) > 1
+
+
+def test_repeated_rows_do_not_meet_as_pairs(spark):
+    rng = random.Random(8)
+    text = words(rng, 80, 5000)
+    rows = documents(spark, [text, f"{text} end", words(rng, 80, 5000)])
+    docs = rows.join(spark.range(3000).select(F.lit(1).alias("copy")))
+    got = ngram_join.link_texts(docs, words=4, percent=85).groupBy("doc_id", "component_id").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 0, 3000), (1, 0, 3000), (2, 2, 3000)]
+
+
 # ---- mixing ----
 
 def test_mix_reaches_targets(spark):
