@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from casework.config import DEFAULT, Config
 from casework.operators import activity as act
-from casework.operators import analytics, cases as case_ops, classify as cls, digests, model, quality, refine, report
+from casework.operators import (
+    analytics, cases as case_ops, classify as cls, digests, model, quality, refine, report, trends)
 from casework.operators import roster as roster_ops
 from casework.operators.assign import (
     RoutingFacts,
@@ -26,6 +27,7 @@ from casework.operators.assign import (
     reassign_departing as pass_reassign,
 )
 from casework.plans.assign_stage import CHANGED, assign_ledger, public_ledger
+from casework.plans.backfill import backfill_ledger
 from casework.plans.stages import (
     build_worklist as worklist_of,
     classified_table,
@@ -520,3 +522,31 @@ def ledger_changes(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
     """What one daily run changes in the ledger."""
     i = _inputs(spark, data_dir)
     return analytics.ledger_changes(i.ledger, daily_run(i, cfg, storage.new_run_dir(spark, "daily")).ledger_final)
+
+
+def backlog_trend(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Daily history of the queue per process."""
+    i = _inputs(spark, data_dir)
+    return trends.backlog_trend(i.cases, i.processes, cfg)
+
+
+def step_handovers(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """How cases move between teams and how long they wait in between."""
+    i = _inputs(spark, data_dir)
+    return trends.step_handovers(i.cases, i.activities, i.activity_types, i.teams, i.processes)
+
+
+def emerging_complaint_terms(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Words that recent complaints use markedly more often than earlier ones."""
+    return trends.emerging_complaint_terms(_inputs(spark, data_dir).cases, cfg)
+
+
+#: Local times of the runs that a lost ledger is rebuilt from.
+BACKFILL_CLOCKS = tuple(f"2025-03-{day} 12:00:00" for day in ("06", "07", "10", "11", "12"))
+
+
+def ledger_backfill(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, clocks: tuple[str, ...] = BACKFILL_CLOCKS,
+                    folder: str | None = None) -> DataFrame:
+    """A lost ledger, rebuilt by replaying past assignment runs; given the folder of a rebuild that
+    stopped, it continues that one."""
+    return backfill_ledger(_inputs(spark, data_dir), cfg, clocks, folder or storage.new_run_dir(spark, "backfill"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casework.config import DEFAULT
 from casework.operators import analytics, report
 from casework.operators.activity import handler_history
+from casework.plans.backfill import backfill_ledger
 from casework.plans.stages import StageFailed, classified_table, classify, daily_run
 from casework.sources import storage
 from casework.functions.times import business_days_between, today
@@ -105,3 +106,17 @@ def test_open_steps_come_before_steps_without_an_end(spark):
     roster = spark.createDataFrame([("G", "ANA", "ACTIVE", None), ("G", "BIA", "ACTIVE", None)], SCHEMAS["roster"])
     rows = handler_history(activities, agents, roster, spark.createDataFrame([], SCHEMAS["ledger"]), DEFAULT).collect()
     assert {r.case_id: (r.last_handler, r.handler_open) for r in rows} == {1: ("Ana", True), 2: ("Bia", False)}
+
+
+def test_a_stopped_ledger_backfill_goes_on_to_the_same_ledger(spark, odd_dir):
+    i, clocks = Inputs(spark, odd_dir), ("2025-02-20 12:00:00", "2025-03-10 12:00:00")
+    folder = tempfile.mkdtemp(prefix="backfill-")
+    first = backfill_ledger(i, DEFAULT, clocks[:1], folder)
+    ledger = backfill_ledger(i, DEFAULT, clocks, folder)
+    whole = backfill_ledger(i, DEFAULT, clocks, tempfile.mkdtemp(prefix="backfill-"))
+    assert _same_rows(ledger, whole, ledger.columns)
+    assert ledger.count() == ledger.select("case_id").distinct().count() > first.count() > 0
+    # Cases that the first run assigned keep their time; later ones have the second run's.
+    stamps = {str(r.assigned_at) for r in ledger.select("assigned_at").distinct().collect()}
+    assert stamps == {"2025-02-20 15:00:00", "2025-03-10 15:00:00"}
+    assert first.join(ledger, ["case_id", "assigned_at"], "left_anti").count() == 0
