@@ -24,14 +24,13 @@ TUPLE = 2
 SLOTS = 64
 #: Hexadecimal digits of one slot.
 DIGITS = 4
-#: A k-mer occurrence is held as 40 bits of hash above 24 bits of position.
+#: Bits of a packed position; texts with more k-mers are sorted unpacked.
 POSITION_BITS = np.uint64(24)
-POSITION = np.uint64((1 << 24) - 1)
-
-
-#: Slot j orders k-mers by their distance above this point on the ring of hash values.
-ANCHORS = np.sort(mix(np.arange(1, SLOTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                  >> POSITION_BITS << POSITION_BITS)
+#: K-mers ranked at once, so that their ranks in all orders stay in the processor's cache.
+BLOCK = 2048
+#: Hash order j ranks k-mers by their 32-bit hash times the j-th of these odd numbers.
+ORDERS = (mix(np.arange(1, SLOTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+          >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def _kmer_hashes(text: str) -> np.ndarray:
@@ -47,24 +46,42 @@ def _kmer_hashes(text: str) -> np.ndarray:
     return mix(h)
 
 
-def fingerprint(text: str | None) -> str:
-    """The text's fingerprint as hexadecimal digits; NULL counts as the empty text."""
-    kmers = _kmer_hashes(text or "")
+def _numbered(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash and the position of every k-mer occurrence; occurrences of one k-mer are numbered in
+    text order and have different hashes."""
     n = len(kmers)
-    position = np.arange(n, dtype=np.uint64) >> np.uint64(max(0, n.bit_length() - 24))
-    ordered = np.sort(kmers >> POSITION_BITS << POSITION_BITS | position)
-    ids = ordered >> POSITION_BITS
+    ids = kmers >> POSITION_BITS
+    if n >> int(POSITION_BITS):
+        place = np.argsort(ids, kind="stable")
+        ids = ids[place]
+    else:
+        packed = np.sort(ids << POSITION_BITS | np.arange(n, dtype=np.uint64))
+        ids, place = packed >> POSITION_BITS, packed & np.uint64((1 << int(POSITION_BITS)) - 1)
     first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-    if len(first) < n:  # numbers the occurrences of repeated k-mers
+    if len(first) < n:
         occurrence = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
         ids = ids + occurrence.astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
-    marks = np.sort(mix(ids) >> POSITION_BITS << POSITION_BITS | ordered & POSITION)
-    chosen = marks[(np.searchsorted(marks, ANCHORS)[:, None] + np.arange(TUPLE)) % n]
-    # Positions move to the front, so that sorting restores text order.
-    chosen = np.sort(chosen << np.uint64(40) | chosen >> POSITION_BITS, axis=1) << POSITION_BITS
+    return mix(ids), place
+
+
+def fingerprint(text: str | None) -> str:
+    """The text's fingerprint as hexadecimal digits; NULL counts as the empty text."""
+    hashes, place = _numbered(_kmer_hashes(text or ""))
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    slots, picked, ranks = np.arange(SLOTS), [], []
+    for at in range(0, len(short), BLOCK):
+        ranked = short[at:at + BLOCK] * ORDERS[:, None]
+        for _ in range(TUPLE):
+            least = ranked.argmin(axis=1)
+            picked.append(at + least)
+            ranks.append(ranked[slots, least])
+            ranked[slots, least] = np.iinfo(np.uint32).max
+    best = np.argsort(np.stack(ranks), axis=0, kind="stable")[:TUPLE]
+    chosen = np.take_along_axis(np.stack(picked), best, axis=0)
+    chosen = np.take_along_axis(chosen, np.argsort(place[chosen], axis=0, kind="stable"), axis=0)  # text order
     slot = np.zeros(SLOTS, np.uint64)
-    for i in range(TUPLE):
-        slot = mix(slot * np.uint64(3) + chosen[:, i])
+    for row in chosen:
+        slot = mix(slot * np.uint64(3) + hashes[row])
     return (slot >> np.uint64(64 - 4 * DIGITS)).astype(">u2").tobytes().hex()
 
 

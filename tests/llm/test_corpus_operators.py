@@ -76,6 +76,21 @@ def test_top_k_matches_brute_force(spark):
     assert got == want
 
 
+def test_top_k_over_many_blocks_and_repeated_queries(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 15)
+    vectors = np.random.default_rng(3).integers(-9, 9, (400, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, [9] * 8)],
+                               "vec_id long, vector array<long>")
+    asked = df.filter("vec_id % 10 = 0")
+    got = sorted(map(tuple, vector_search.top_k(df, asked.union(asked), 4).collect()))
+    want = []
+    for q in range(0, 400, 10):
+        scores = sorted((-int(vectors[q] @ vectors[i]), i) for i in range(400) if i != q)
+        want += [(q, r, i, -s) for r, (s, i) in enumerate(scores[:4], 1)]
+    assert got == want
+
+
 # ---- pages ----
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
@@ -237,6 +252,37 @@ def test_fingerprints_follow_edits(spark):
     assert same[0] != same[1]
 
 
+@pytest.mark.parametrize("length", [0, 3, 9, 700, 9000])
+def test_fingerprints_match_a_plain_version(length):
+    text = words(random.Random(length), length, vocabulary=90)[:length] + "ab" * (length // 9)
+    hashes = order_minhash._kmer_hashes(text).tolist()
+    seen, numbered = {}, []
+    for kmer in hashes:  # every occurrence of a k-mer has its own number
+        kmer >>= 24
+        numbered.append((kmer + seen.get(kmer, 0) * 0xA0761D6478BD642F) % 2**64)
+        seen[kmer] = seen.get(kmer, 0) + 1
+    marks = order_minhash.mix(np.array(numbered, np.uint64))
+    want = ""
+    for factor in order_minhash.ORDERS.tolist():
+        least = sorted(range(len(marks)), key=lambda i: (int(marks[i]) >> 32) * factor % 2**32)[:order_minhash.TUPLE]
+        least = sorted(least * (order_minhash.TUPLE if len(marks) == 1 else 1))[:order_minhash.TUPLE]
+        slot = np.zeros(1, np.uint64)
+        for i in least:
+            slot = order_minhash.mix(slot * np.uint64(3) + marks[i])
+        want += f"{int(slot[0]) >> 48:04x}"
+    assert order_minhash.fingerprint(text) == want
+
+
+def test_likeness_of_short_texts_spreads_as_independent_orders_do():
+    rng, found = random.Random(4), []
+    for _ in range(600):
+        text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=40))
+        one, two = (order_minhash.fingerprint(t) for t in (text, text[:36] + "#+#+"))
+        found.append(np.mean([one[i:i + 4] == two[i:i + 4] for i in range(0, len(one), 4)]))
+    mean = np.mean(found)
+    assert np.std(found) < 1.2 * np.sqrt(mean * (1 - mean) / order_minhash.SLOTS)
+
+
 def test_large_linked_sets_share_signatures():
     rng = np.random.default_rng(9)
     for size in rng.integers(200, 3000, 1500):
@@ -281,6 +327,12 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_quality_of_any_language(spark):
+    texts = ["Plain words, and more.", "这是一个没有空格的普通句子。", "a\na\na\na", "1234567890", "", None]
+    got = [r[0] for r in documents(spark, texts).orderBy("doc_id").select(mixing.quality(F.col("text"))).collect()]
+    assert got == pytest.approx([1, 1, 0.25, mixing.LEAST_QUALITY, 1, 1])
+
+
 # ---- archives ----
 
 def test_archives_round_trip(spark):
@@ -307,6 +359,26 @@ def test_archives_round_trip(spark):
         assert row.payload_bytes == len(payload) and (revisit or bytes(row.payload) == payload)
 
 
+def test_damaged_archives_are_read_as_far_as_they_go(spark):
+    def record(number, date, payload, missing=0):
+        http = f"HTTP/1.1 200 OK\r\nX-Capture-Id: {number}\r\n\r\n".encode() + payload
+        return f"http://a.example/{number} 192.0.2.1 {date} text/html {len(http) + missing}\n".encode() + http
+
+    parts = [record(1, "20250102030405", b"one"), b"no header", record(2, "soon", b"two"), record("x", "20250102030405", b"two"),
+             record(4, "20250102030405", b"two", missing=50)]
+    folder = storage.new_run_dir(spark, "damaged-archive-test")
+    web_archives.write_archives(spark.createDataFrame([(bytearray(b"\n".join(parts)),)], "record binary"), f"{folder}/arc",
+                                web_archives.ARC_END, web_archives.arc_opening(1))
+    web_archives.convert(web_archives.read_arc(spark, f"{folder}/arc"), f"{folder}/warc")
+    got = {r.uri[-1]: (r.capture, r.date, r.record_type, r.refers_to) for r in
+           web_archives.read_warc(spark, f"{folder}/warc").collect()}
+    day = "2025-01-02T03:04:05Z"
+    assert got == {"1": (1, day, "response", None), "2": (2, "1970-01-01T00:00:00Z", "response", None),
+                   "x": (None, day, "revisit", 2), "4": (4, day, "response", None)}
+    content = web_archives.gzip.compress(b"a" * 9) + web_archives.gzip.compress(b"b" * 9)
+    assert web_archives.unpacked(content) == b"a" * 9 + b"b" * 9 and web_archives.unpacked(content[:-12]).startswith(b"a" * 9)
+
+
 # ---- tokens ----
 
 def test_tokens_match_the_reference_encoder_and_decode(spark):
