@@ -5,6 +5,9 @@ declares its length there. Conversion derives what WARC asks for and ARC lacks:
 timestamps, record types and digests. A payload that another capture already holds becomes a
 revisit record, which refers to that capture instead of repeating the payload.
 
+Damaged archives are read as far as they go: lines that are no record header are passed over, and a
+record that ends early keeps what is left of it and is marked as truncated.
+
 Archives are written and read by Spark as gzip files of bounded size.
 """
 
@@ -13,7 +16,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -33,7 +38,7 @@ ARC_FIELDS = {
     1: "URL IP-address Archive-date Content-type Archive-length",
     2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
 }
-CAPTURE = "capture long, uri string, ip string, date string, http binary, payload binary, digest string"
+CAPTURE = "capture long, uri string, ip string, date string, http binary, payload binary, digest string, cut boolean"
 
 
 def write_archives(records: DataFrame, path: str, end: str, opening: bytes = b"") -> None:
@@ -66,25 +71,52 @@ def arc_opening(version: int, date: str = "20250101000000") -> bytes:
     return f"filedesc://archive.arc 0.0.0.0 {date} text/plain {len(block)}\n".encode() + block + b"\n"
 
 
-def parse_arc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and content of every record of an ARC file. A header line is split from its
-    right end, so a URL may hold spaces."""
-    fields, at = [], 0
+def unpacked(data: bytes) -> bytes:
+    """The content of a gzip file of any number of members, up to the first damaged byte."""
+    parts = []
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        try:
+            parts.append(member.decompress(data))
+        except zlib.error:
+            break
+        data = member.unused_data
+    return b"".join(parts)
+
+
+def parse_arc(data: bytes) -> Iterator[tuple[dict[str, str], bytes, bool]]:
+    """Header fields and content of every record of an ARC file, and whether the content ends early.
+    A header line is split from its right end, so a URL may hold spaces. An archive without a
+    readable version block has the fields of version 1."""
+    fields, at = ARC_FIELDS[1].split(" "), 0
     while at < len(data):
-        stop = data.index(b"\n", at)
-        line = data[at:stop].decode("utf-8", "replace")
-        if not line.strip():  # records are set apart by line ends
-            at = stop + 1
-            continue
-        length = int(line.rpartition(" ")[2])
-        content = data[stop + 1:stop + 1 + length]
-        if len(content) < length:
-            raise ValueError(f"ARC record at byte {at} ends early")
-        at = stop + 1 + length
-        if not fields:
-            fields = content.decode("utf-8", "replace").splitlines()[1].split(" ")
-        else:
-            yield dict(zip(fields, line.rsplit(" ", len(fields) - 1))), content
+        stop = data.find(b"\n", at)
+        stop = len(data) if stop < 0 else stop
+        line = data[at:stop].decode("utf-8", "replace").rstrip("\r")
+        at = stop + 1
+        opening = line.startswith("filedesc:")
+        values = line.rsplit(" ", 4 if opening else len(fields) - 1)
+        if len(values) < (5 if opening else len(fields)) or ":" not in values[0] or not re.fullmatch("[0-9]+", values[-1]):
+            continue  # the line ends between records, or damage
+        length = int(values[-1])
+        content = data[at:at + length]
+        at += length
+        if not opening:
+            yield dict(zip(fields, values)), content, len(content) < length
+        elif len(names := content.decode("utf-8", "replace").splitlines()) > 1:
+            fields = names[1].split(" ")
+
+
+def iso_time(arc_date: str) -> str:
+    """An ARC date (yyyyMMddHHmmss) as WARC writes it; the epoch's start if it is no date."""
+    try:
+        return datetime.strptime(arc_date, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return "1970-01-01T00:00:00Z"
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if re.fullmatch("-?[0-9]{1,18}", text or "") else None
 
 
 def payload_digest(payload: bytes) -> str:
@@ -111,13 +143,11 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for head, block in parse_arc(gzip.decompress(content.as_py())):
+                for head, block, cut in parse_arc(unpacked(content.as_py())):
                     http, mark, payload = block.partition(b"\r\n\r\n")
-                    number = http_header(http, CAPTURE_HEADER)
-                    rows.append((number and int(number), head["URL"], head["IP-address"],
-                                 datetime.strptime(head["Archive-date"], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ"),
-                                 http + mark, payload, payload_digest(payload)))
-                kinds = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary(), pa.binary(), pa.string())
+                    rows.append((_number(http_header(http, CAPTURE_HEADER)), head["URL"], head["IP-address"],
+                                 iso_time(head["Archive-date"]), http + mark, payload, payload_digest(payload), cut))
+                kinds = (pa.int64(), *[pa.string()] * 3, pa.binary(), pa.binary(), pa.string(), pa.bool_())
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
                                                  names=[c.split()[0] for c in CAPTURE.split(", ")])
 
@@ -133,10 +163,10 @@ def convert(arc: DataFrame, path: str, min_payload: int = 0) -> None:
     """Writes the captures of ``read_arc`` as WARC files under ``path``.
 
     Of captures with equal payloads of at least ``min_payload`` bytes the one with the largest id
-    is the response and the others revisit it; smaller payloads are always responses.
+    is the response and the others revisit it; smaller and truncated payloads are always responses.
     """
     spark = arc.sparkSession
-    kept = arc.filter(F.octet_length("payload") >= min_payload).groupBy("digest").agg(
+    kept = arc.filter((F.octet_length("payload") >= min_payload) & ~F.col("cut")).groupBy("digest").agg(
         F.max(F.struct("capture", "uri", "date")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
     kept = storage.write_snapshot(kept.select("digest", "kept"), storage.new_run_dir(spark, "first-captures"))
     marked = arc.join(kept, "digest", "left").select(
@@ -152,14 +182,16 @@ def convert(arc: DataFrame, path: str, min_payload: int = 0) -> None:
 
 
 def warc_record(min_payload: int, capture: int | None, uri: str, ip: str, date: str, http: bytes, payload: bytes,
-                digest: str, of_capture: int | None, of_uri: str | None, of_date: str | None) -> bytes:
+                digest: str, cut: bool, of_capture: int | None, of_uri: str | None, of_date: str | None) -> bytes:
     """One capture as a WARC record, without the separator after it."""
-    revisit = of_uri is not None and len(payload) >= min_payload and (capture, uri, date) != (of_capture, of_uri, of_date)
+    revisit = of_uri is not None and not cut and len(payload) >= min_payload and (capture, uri, date) != (of_capture, of_uri, of_date)
     block = http if revisit else http + payload
     head = {
         "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(capture, uri, date),
         "WARC-Date": date, "WARC-Target-URI": uri, "WARC-IP-Address": ip, "WARC-Payload-Digest": f"sha1:{digest}",
     }
+    if cut:
+        head["WARC-Truncated"] = "unspecified"
     if revisit:
         head |= {
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -202,10 +234,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     number, other = http_header(http, CAPTURE_HEADER), head.get("Refers-To-Capture")
                     revisit = head["WARC-Type"] == "revisit"
                     rows.append((
-                        number and int(number), head["WARC-Target-URI"], head["WARC-Date"], head["WARC-Type"],
-                        int(http_header(http, "Content-Length") or 0) if revisit else len(payload),
+                        _number(number), head["WARC-Target-URI"], head["WARC-Date"], head["WARC-Type"],
+                        _number(http_header(http, "Content-Length")) or 0 if revisit else len(payload),
                         head["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
-                        None if revisit else payload, other and int(other)))
+                        None if revisit else payload, _number(other)))
                 kinds = (pa.int64(), *[pa.string()] * 3, pa.int64(), pa.string(), pa.binary(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
                                                  names=[c.split()[0] for c in schema.split(", ")])
