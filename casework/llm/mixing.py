@@ -20,8 +20,10 @@ from casework.sources import storage
 
 #: Key ranges of a source.
 RANGES = 4096
-#: Mean characters a word of ordinary prose, white space included; other texts weigh half.
-PROSE = (3.0, 12.0)
+#: Characters that prose of any language uses little.
+SYMBOLS = "0123456789#$%&*+/<=>@[\\]^_`{|}~"
+#: Quality weight of a text of symbols alone.
+LEAST_QUALITY = 0.1
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,20 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def quality(text: Column) -> Column:
+    """Sampling weight of a text, from ``LEAST_QUALITY`` to 1: the share of its characters that are no
+    digits or symbols, times the share of its lines that are no repeats. NULL and empty texts weigh 1."""
+    lines = F.split(text, "\n")
+    plain = F.length(F.translate(text, SYMBOLS, "")) / F.greatest(F.length(text), F.lit(1))
+    share = plain * F.size(F.array_distinct(lines)) / F.size(lines)
+    return F.when(F.length(text) > 0, F.greatest(share, F.lit(LEAST_QUALITY))).otherwise(1.0)
+
+
 def _sized(docs: DataFrame, mix: Mix, id_col: str, text_col: str) -> DataFrame:
     """Adds ``size``, the sampling key ``_key`` and its range ``_range``."""
-    per_word = F.length(text_col) / F.greatest("size", F.lit(1))
-    quality = F.when(per_word.between(*PROSE), 1.0).otherwise(0.5)
     uniform = (F.shiftrightunsigned(F.xxhash64(id_col, F.lit(mix.seed)), 11) + 0.5) / F.lit(2.0**53)
-    return docs.withColumn("size", word_count(F.col(text_col))).withColumn("_key", -F.log(uniform) / quality).withColumn(
-        "_range", F.floor((1 - F.exp(-F.col("_key"))) * RANGES))
+    return docs.withColumn("size", word_count(F.col(text_col))).withColumn("_key", -F.log(uniform) / quality(F.col(text_col))).withColumn(
+        "_range", F.floor((1 - F.exp(-LEAST_QUALITY * F.col("_key"))) * RANGES))
 
 
 def targets(sizes: DataFrame, mix: Mix) -> DataFrame:
