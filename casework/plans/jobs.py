@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casework.config import DEFAULT, Config
 from casework.operators import activity as act
 from casework.operators import (
-    analytics, cases as case_ops, classify as cls, digests, model, quality, refine, report, trends)
+    analytics, cases as case_ops, classify as cls, digests, forecast, model, quality, refine, report, trends)
 from casework.operators import roster as roster_ops
 from casework.operators.assign import (
     RoutingFacts,
@@ -530,6 +530,12 @@ def backlog_trend(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
     return trends.backlog_trend(i.cases, i.processes, cfg)
 
 
+def intake_forecast(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """New cases that each process can expect on each of the next 14 days."""
+    i = _inputs(spark, data_dir)
+    return forecast.intake_forecast(i.cases, i.processes, cfg)
+
+
 def step_handovers(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """How cases move between teams and how long they wait in between."""
     i = _inputs(spark, data_dir)

@@ -16,7 +16,7 @@ PURE_JOBS = [
     "case_amounts", "build_worklist", "revise_phase", "audit_stamps", "business_age", "sla_status", "case_text_clean",
     "breach_owner", "breach_by_team", "case_location", "contact_reason_labels", "contact_digest",
     "case_history_digest", "customer_key_match", "shared_cases", "risk_profile", "team_open_activity_sla",
-    "business_age_quantiles",
+    "business_age_quantiles", "intake_forecast",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
