@@ -42,19 +42,23 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     of type ``kind``.
 
     A plain window would send a whole queue to one task. Spark instead cuts the rows into ranges
-    of about equal size by sampling them, a count per range gives each range its offset, and rows
-    are numbered inside their range. The ranges are written once, since a second sample could cut
-    elsewhere. ``group`` columns must not be NULL, and ``order`` must be unique within a group.
+    of about equal size by sampling them and sorts each range; a row's place in its sorted range and
+    the sizes of the ranges before give its position. So rows are shuffled once, and only counts are
+    shuffled after that. The ranges are written once, since a second sample could cut elsewhere.
+    ``group`` columns must not be NULL, and ``order`` must be unique within a group.
     """
+    # Of an increasing id, the upper bits name the task and the lower 33 count its rows.
+    row = F.monotonically_increasing_id()
     placed = storage.write_snapshot(
-        df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()),
+        df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order).withColumn("_row", row).withColumn(
+            "_range", F.shiftright("_row", 33)),
         storage.new_run_dir(df.sparkSession, "numbered"))
-    counts = placed.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    ranges = placed.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    inside = Window.partitionBy(*group, "_range").orderBy(*order)
+    offsets = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return placed.join(offsets, [*group, "_range"]).withColumn(
-        name, (F.row_number().over(inside) + F.col("_before")).cast(kind)).drop("_range", "_before")
+        name, (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast(kind)).drop(
+        "_range", "_row", "_first", "_before")
 
 
 def slot_of(k: Column, n: Column) -> Column:

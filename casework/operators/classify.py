@@ -130,11 +130,10 @@ def active_pairs(roster_now: DataFrame) -> DataFrame:
     ).select(fold_name("analyst").alias("analyst_key"), clean_name("route_group").alias("group_key")).distinct()
 
 
-def _case_groups(df: DataFrame) -> DataFrame:
-    """Each case paired with the clean names of its process and complement."""
-    return df.select(
-        "case_id", F.explode(F.array_distinct(F.array(clean_name("process"), clean_name("complement")))).alias("group_key")
-    ).filter(F.col("group_key").isNotNull())
+def _case_groups(df: DataFrame, *people: str) -> DataFrame:
+    """Each case, with its columns ``people``, paired with the clean names of its process and complement."""
+    names = F.array_distinct(F.array(clean_name("process"), clean_name("complement")))
+    return df.select("case_id", *people, F.explode(names).alias("group_key")).filter(F.col("group_key").isNotNull())
 
 
 def shared_cases(wide: DataFrame, history: DataFrame, roster_now: DataFrame) -> DataFrame:
@@ -145,8 +144,8 @@ def shared_cases(wide: DataFrame, history: DataFrame, roster_now: DataFrame) ->
     )
     pairs = dim(active_pairs(roster_now))
     cand = people.filter(F.col("_hk").isNotNull() & F.col("_ak").isNotNull() & (F.col("_hk") != F.col("_ak")))
-    g = _case_groups(cand).join(cand.select("case_id", "_ak", "_hk"), "case_id")
-    both = g.join(pairs.select(F.col("analyst_key").alias("_ak"), "group_key"), ["_ak", "group_key"], "left_semi").join(
+    both = _case_groups(cand, "_ak", "_hk").join(
+        pairs.select(F.col("analyst_key").alias("_ak"), "group_key"), ["_ak", "group_key"], "left_semi").join(
         pairs.select(F.col("analyst_key").alias("_hk"), "group_key"), ["_hk", "group_key"], "left_semi"
     ).select("case_id").distinct().withColumn("_s", F.lit(True))
     return wide.select("case_id").join(both, "case_id", "left").select(
@@ -158,7 +157,7 @@ def departing_in_case_groups(wide: DataFrame, person: str, status: DataFrame) ->
     """Case ids where ``person`` (folded) is 'REASSIGN' in a group equal to the case's
     process or complement (clean)."""
     leaving = status.filter(F.col("status") == "REASSIGN").select("analyst_key", "group_key")
-    g = _case_groups(wide).join(wide.select("case_id", fold_name(person).alias("analyst_key")), "case_id")
+    g = _case_groups(wide.withColumn("analyst_key", fold_name(person)), "analyst_key")
     return g.join(dim(leaving), ["analyst_key", "group_key"], "left_semi").select("case_id").distinct()
 
 

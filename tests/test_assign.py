@@ -85,6 +85,11 @@ def test_numbering_matches_a_plain_window_and_splits_a_large_group(spark):
     got = {(r.g, r.case_id): r.k for r in number_rows(rows, [F.col("case_id")], ["g"]).collect()}
     want = rows.withColumn("k", F.row_number().over(Window.partitionBy("g").orderBy("case_id")))
     assert got == {(r.g, r.case_id): r.k for r in want.collect()}
+    whole = number_rows(rows, [F.desc("case_id")], name="place", kind="long")
+    assert whole.columns == ["g", "case_id", "place"]
+    ids = [r.case_id for r in whole.orderBy("place").collect()]
+    assert ids == sorted(ids, reverse=True)
+    assert whole.agg(F.min("place"), F.max("place"), F.count_distinct("place")).first() == (1, 20001, 20001)
     ranges = rows.repartitionByRange(8, "g", "case_id").groupBy(F.spark_partition_id()).count()
     assert ranges.agg(F.max("count")).first()[0] < 5000
 
