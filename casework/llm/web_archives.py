@@ -38,7 +38,7 @@ ARC_FIELDS = {
     1: "URL IP-address Archive-date Content-type Archive-length",
     2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
 }
-CAPTURE = "capture long, uri string, ip string, date string, http binary, payload binary, digest string, cut boolean"
+CAPTURE = "capture long, uri string, ip string, date string, http binary, payload binary, digest string, cut boolean, place string"
 
 
 def write_archives(records: DataFrame, path: str, end: str, opening: bytes = b"") -> None:
@@ -132,46 +132,49 @@ def http_header(http: bytes, name: str) -> str | None:
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content", "path")
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """Captures of the ARC files under ``path`` (see ``CAPTURE``): the HTTP head and the payload apart,
-    the payload's base32 SHA-1, and the id from the capture header (NULL without one)."""
+    the payload's base32 SHA-1, the id from the capture header (NULL without one), and the archive with
+    the record's number in it, which tells repeated captures apart."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column(0):
+            for content, archive in zip(*batch.columns):
                 rows = []
-                for head, block, cut in parse_arc(unpacked(content.as_py())):
+                for i, (head, block, cut) in enumerate(parse_arc(unpacked(content.as_py()))):
                     http, mark, payload = block.partition(b"\r\n\r\n")
                     rows.append((_number(http_header(http, CAPTURE_HEADER)), head["URL"], head["IP-address"],
-                                 iso_time(head["Archive-date"]), http + mark, payload, payload_digest(payload), cut))
-                kinds = (pa.int64(), *[pa.string()] * 3, pa.binary(), pa.binary(), pa.string(), pa.bool_())
+                                 iso_time(head["Archive-date"]), http + mark, payload, payload_digest(payload), cut,
+                                 f"{archive.as_py()}#{i}"))
+                kinds = (pa.int64(), *[pa.string()] * 3, pa.binary(), pa.binary(), pa.string(), pa.bool_(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
                                                  names=[c.split()[0] for c in CAPTURE.split(", ")])
 
     return _files(spark, path).mapInArrow(parse, CAPTURE)
 
 
-def record_id(capture: int | None, uri: str, date: str) -> str:
-    """A WARC record id that every conversion of the same capture repeats."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{capture} {date} {uri}')}>"
+def record_id(place: str) -> str:
+    """A WARC record id that every conversion of the same archive repeats."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, place)}>"
 
 
 def convert(arc: DataFrame, path: str, min_payload: int = 0) -> None:
     """Writes the captures of ``read_arc`` as WARC files under ``path``.
 
     Of captures with equal payloads of at least ``min_payload`` bytes the one with the largest id
-    is the response and the others revisit it; smaller and truncated payloads are always responses.
+    is the response and the others revisit it, exact repeats of its record too; smaller and truncated
+    payloads are always responses.
     """
     spark = arc.sparkSession
     kept = arc.filter((F.octet_length("payload") >= min_payload) & ~F.col("cut")).groupBy("digest").agg(
-        F.max(F.struct("capture", "uri", "date")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
+        F.max(F.struct("capture", "uri", "date", "place")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
     kept = storage.write_snapshot(kept.select("digest", "kept"), storage.new_run_dir(spark, "first-captures"))
     marked = arc.join(kept, "digest", "left").select(
         *[c.split()[0] for c in CAPTURE.split(", ")], "kept.*").toDF(
-        *[c.split()[0] for c in CAPTURE.split(", ")], "of_capture", "of_uri", "of_date")
+        *[c.split()[0] for c in CAPTURE.split(", ")], "of_capture", "of_uri", "of_date", "of_place")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,12 +185,13 @@ def convert(arc: DataFrame, path: str, min_payload: int = 0) -> None:
 
 
 def warc_record(min_payload: int, capture: int | None, uri: str, ip: str, date: str, http: bytes, payload: bytes,
-                digest: str, cut: bool, of_capture: int | None, of_uri: str | None, of_date: str | None) -> bytes:
+                digest: str, cut: bool, place: str, of_capture: int | None, of_uri: str | None, of_date: str | None,
+                of_place: str | None) -> bytes:
     """One capture as a WARC record, without the separator after it."""
-    revisit = of_uri is not None and not cut and len(payload) >= min_payload and (capture, uri, date) != (of_capture, of_uri, of_date)
+    revisit = of_place not in (None, place) and not cut and len(payload) >= min_payload
     block = http if revisit else http + payload
     head = {
-        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(capture, uri, date),
+        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(place),
         "WARC-Date": date, "WARC-Target-URI": uri, "WARC-IP-Address": ip, "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if cut:
@@ -195,7 +199,7 @@ def warc_record(min_payload: int, capture: int | None, uri: str, ip: str, date:
     if revisit:
         head |= {
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-            "WARC-Refers-To": record_id(of_capture, of_uri, of_date), "WARC-Refers-To-Target-URI": of_uri,
+            "WARC-Refers-To": record_id(of_place), "WARC-Refers-To-Target-URI": of_uri,
             "WARC-Refers-To-Date": of_date,
         }
         if of_capture is not None:

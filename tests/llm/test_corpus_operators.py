@@ -359,6 +359,18 @@ def test_archives_round_trip(spark):
         assert row.payload_bytes == len(payload) and (revisit or bytes(row.payload) == payload)
 
 
+def test_a_repeated_record_revisits_the_other(spark):
+    http = b"HTTP/1.1 200 OK\r\nX-Capture-Id: 7\r\nContent-Length: 3\r\n\r\none"
+    record = f"http://a.example/ 192.0.2.1 20250102030405 text/html {len(http)}\n".encode() + http
+    folder = storage.new_run_dir(spark, "repeated-record-test")
+    web_archives.write_archives(spark.createDataFrame([(bytearray(record),)] * 3, "record binary"), f"{folder}/arc",
+                                web_archives.ARC_END, web_archives.arc_opening(1))
+    web_archives.convert(web_archives.read_arc(spark, f"{folder}/arc"), f"{folder}/warc")
+    got = [(r.record_type, r.capture, r.refers_to, r.payload_bytes) for r in
+           web_archives.read_warc(spark, f"{folder}/warc").collect()]
+    assert sorted(got, key=str) == [("response", 7, None, 3)] + [("revisit", 7, 7, 3)] * 2
+
+
 def test_damaged_archives_are_read_as_far_as_they_go(spark):
     def record(number, date, payload, missing=0):
         http = f"HTTP/1.1 200 OK\r\nX-Capture-Id: {number}\r\n\r\n".encode() + payload
